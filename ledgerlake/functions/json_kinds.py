@@ -1,11 +1,15 @@
 """Kind checks on JSON messages, evaluated on Spark's VARIANT type.
 
-A message is parsed once into a VARIANT; each declared field is then checked
-for its JSON kind (integer, number, text) without any per-row Python.
+A message is parsed once with ``from_json`` into a struct whose declared
+fields are all VARIANT, so each field keeps its JSON kind (integer, decimal,
+text, ...).  Kinds are then checked with ``schema_of_variant`` and values read
+with ``variant_get`` after the kind is known, all without per-row Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,20 +18,27 @@ NUMBER = "number"
 TEXT = "text"
 NUMBER_OR_TEXT = "number_or_text"
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_fields(value: Column, names: Sequence[str]) -> Column:
+    """Parse a JSON object into a struct of VARIANT fields plus a corrupt-text marker.
 
-def parse(value: Column) -> Column:
-    """The message text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    Text that is not a JSON object sets ``_corrupt_record``; null or '' gives a
+    null struct.  Fields not in ``names`` are ignored.
+    """
+    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + f", {CORRUPT}: string>"
+    return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when the text parsed and is a JSON object."""
-    return parsed.isNotNull() & value.rlike(r"^\s*\{")
+def is_object(parsed: Column) -> Column:
+    """True when the text parsed as a JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def field_type(parsed: Column, name: str) -> Column:
-    """Variant type name of a top-level field; null when the field is missing."""
-    return F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
+    """Variant type name of a field (``BIGINT``, ``STRING``, ``VOID`` for null, ...); null when missing."""
+    return F.schema_of_variant(parsed[name])
 
 
 def is_absent(parsed: Column, name: str) -> Column:
@@ -54,10 +65,10 @@ def has_kind(parsed: Column, name: str, kind: str) -> Column:
 
 
 def get(parsed: Column, name: str, spark_type: str) -> Column:
-    """A field cast to a Spark type, or null when absent or not castable."""
-    return F.try_variant_get(parsed, f"$.{name}", spark_type)
+    """A field of a known kind cast to a Spark type; null when absent."""
+    return F.variant_get(parsed[name], "$", spark_type)
 
 
 def as_text(parsed: Column, name: str) -> Column:
     """A field as text: a string as is, a number by its digits."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+    return F.variant_get(parsed[name], "$", "string")

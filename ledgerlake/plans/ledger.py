@@ -42,7 +42,7 @@ class Ledger:
     @cached_property
     def messages(self) -> DataFrame:
         """Distinct topic messages, classified and routed."""
-        return R.classify_messages(R.distinct_messages(self.feeds.topic_messages))
+        return R.classify_messages(self.feeds.topic_messages)
 
     @cached_property
     def topic_transactions(self) -> DataFrame:

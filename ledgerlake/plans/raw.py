@@ -48,6 +48,9 @@ RATE_FIELDS = {
 }
 # Fields stored as 32-bit ints: an integer outside that range is the wrong kind.
 INT32_FIELDS = ("amount", "refund_amount")
+# Every declared field of the three kinds, plus the kind tag itself.
+MESSAGE_FIELDS = ["_source", *TRANSACTION_FIELDS, *CANCELLATION_FIELDS, *RATE_FIELDS]
+INT32_RANGE = (-2147483648, 2147483647)
 
 ROUTE_TRANSACTIONS = "transactions"
 ROUTE_CANCELLATIONS = "cancellations"
@@ -85,70 +88,118 @@ def file_transactions(slot_rows: DataFrame, loaded_at: Column | None = None) ->
     )
 
 
-def _kinds_ok(parsed: Column, fields: dict[str, str]) -> Column:
+_NUMERIC_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+
+
+def _type_ok(t: Column, kind: str) -> Column:
+    """Whether a variant type name (null when absent, VOID for JSON null) fits a declared kind."""
+    is_num = t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
+    ok = {
+        J.INTEGER: t == F.lit("BIGINT"),
+        J.NUMBER: is_num,
+        J.TEXT: t == F.lit("STRING"),
+        J.NUMBER_OR_TEXT: is_num | (t == F.lit("STRING")),
+    }[kind]
+    return t.isNull() | (t == F.lit("VOID")) | ok
+
+
+def _present(t: Column) -> Column:
+    return t.isNotNull() & (t != F.lit("VOID"))
+
+
+def _kinds_ok(fields: dict[str, str]) -> Column:
     ok = F.lit(True)
     for name, kind in fields.items():
-        ok = ok & J.has_kind(parsed, name, kind)
+        kind_ok = _type_ok(F.col(f"_t_{name}"), kind)
         if name in INT32_FIELDS:
-            ok = ok & (J.is_absent(parsed, name) | J.get(parsed, name, "int").isNotNull())
+            wide = F.when(F.col(f"_t_{name}") == F.lit("BIGINT"), J.get(F.col("_v"), name, "long"))
+            kind_ok = kind_ok & (wide.isNull() | wide.between(*INT32_RANGE))
+        ok = ok & kind_ok
     return ok
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Parse each topic message once and decide where it goes.
-
-    Adds ``_v`` (the parsed VARIANT), ``kind`` (the ``_source`` text),
-    ``routed_to`` and ``reject_reason``.  A message is rejected when it is
-    empty, not a JSON object, has a declared field of the wrong kind, or is a
-    cancellation whose time is present but unreadable; it is dropped when it is
-    readable but carries no row (unknown kind, missing id or time).
+    """Parse each topic message once, decide where it goes, and keep one row per message.
+
+    Returns ``partition_id, offset_no, publish_time, value, kind, reject_reason,
+    routed_to`` with one row per (partition_id, offset_no): copies of a captured
+    message collapse.  A message is rejected when it is empty, not a JSON
+    object, has a declared field of the wrong kind, or is a cancellation whose
+    time is present but unreadable; it is dropped when it is readable but
+    carries no row (unknown kind, missing id or time).
+
+    The decision is built in small named steps (field kinds, then kind, then
+    reason, then route) so each expression stays compact for code generation,
+    and it is computed before the per-message aggregate, so filters on
+    ``routed_to`` stay above it and each text is parsed once.
     """
+    base = ["partition_id", "offset_no", "publish_time", "value"]
     v = F.col("_v")
-    empty = F.col("value").isNull() | (F.col("value") == F.lit(""))
-    is_obj = J.is_object(F.col("value"), v)
-    source_ok = J.has_kind(v, "_source", J.TEXT)
-    kind = F.when(is_obj & source_ok, J.get(v, "_source", "string"))
-    cancel_time_text = J.get(v, "cancelled_at", "string")
-    bad_fields = (
-        ~source_ok
-        | ((kind == "transaction") & ~_kinds_ok(v, TRANSACTION_FIELDS))
-        | ((kind == "cancellation") & ~_kinds_ok(v, CANCELLATION_FIELDS))
-        | ((kind == "exchange_rate") & ~_kinds_ok(v, RATE_FIELDS))
+    # Spread messages by their key first: the per-message aggregate below
+    # reuses this partitioning, and parsing runs with full parallelism even
+    # when the source delivers few, large splits.
+    spread = messages.repartition(shuffle_partitions(messages), "partition_id", "offset_no")
+    parsed = spread.select(*base, J.parse_fields(F.col("value"), MESSAGE_FIELDS).alias("_v"))
+    typed = parsed.select(
+        *base, "_v", J.is_object(v).alias("_obj"),
+        *[J.field_type(v, name).alias(f"_t_{name}") for name in MESSAGE_FIELDS],
+    )
+    source_ok = _type_ok(F.col("_t__source"), J.TEXT)
+    kinded = typed.select(
+        "*",
+        F.when(F.col("_obj") & source_ok & _present(F.col("_t__source")),
+               J.get(v, "_source", "string")).alias("kind"),
+        source_ok.alias("_source_ok"),
+    )
+    kind = F.col("kind")
+    cancel_text = F.when(
+        (kind == "cancellation") & (F.col("_t_cancelled_at") == F.lit("STRING")),
+        J.get(v, "cancelled_at", "string"),
     )
-    bad_time = (
-        (kind == "cancellation")
-        & cancel_time_text.isNotNull()
-        & parse_cancel_time(cancel_time_text).isNull()
+    checked = kinded.select(
+        "*",
+        (
+            ((kind == "transaction") & ~_kinds_ok(TRANSACTION_FIELDS))
+            | ((kind == "cancellation") & ~_kinds_ok(CANCELLATION_FIELDS))
+            | ((kind == "exchange_rate") & ~_kinds_ok(RATE_FIELDS))
+        ).alias("_bad_fields"),
+        cancel_text.alias("_cancel_text"),
     )
-    reason = (
+    empty = F.col("value").isNull() | (F.col("value") == F.lit(""))
+    reasoned = checked.select(
+        "*",
         F.when(empty, F.lit("empty"))
-        .when(~is_obj, F.lit("not_json"))
-        .when(bad_fields, F.lit("bad_field"))
-        .when(bad_time, F.lit("bad_time"))
+        .when(~F.col("_obj"), F.lit("not_json"))
+        .when(~F.col("_source_ok") | F.coalesce(F.col("_bad_fields"), F.lit(False)), F.lit("bad_field"))
+        .when(F.col("_cancel_text").isNotNull() & parse_cancel_time(F.col("_cancel_text")).isNull(),
+              F.lit("bad_time"))
+        .alias("reject_reason"),
     )
-    route = (
-        F.when(reason.isNotNull(), F.lit(ROUTE_REJECTS))
-        .when((kind == "transaction") & ~J.is_absent(v, "transaction_id"), F.lit(ROUTE_TRANSACTIONS))
-        .when(
-            (kind == "cancellation")
-            & ~J.is_absent(v, "original_transaction_id")
-            & cancel_time_text.isNotNull(),
-            F.lit(ROUTE_CANCELLATIONS),
-        )
+    routed = reasoned.select(
+        *base, "kind", "reject_reason", F.col("_cancel_text").alias("cancel_text"),
+        F.when(F.col("reject_reason").isNotNull(), F.lit(ROUTE_REJECTS))
+        .when((kind == "transaction") & _present(F.col("_t_transaction_id")), F.lit(ROUTE_TRANSACTIONS))
+        .when((kind == "cancellation") & _present(F.col("_t_original_transaction_id"))
+              & _present(F.col("_t_cancelled_at")), F.lit(ROUTE_CANCELLATIONS))
         .when(kind == "exchange_rate", F.lit(ROUTE_RATES))
         .otherwise(F.lit(ROUTE_DROPPED))
+        .alias("routed_to"),
     )
-    return (
-        messages.withColumn("_v", J.parse(F.col("value")))
-        .withColumn("kind", kind)
-        .withColumn("reject_reason", reason)
-        .withColumn("routed_to", route)
+    return routed.groupBy("partition_id", "offset_no").agg(
+        *[F.first(c).alias(c)
+          for c in ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")]
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition_id, offset_no): copies of a captured message collapse."""
-    return messages.dropDuplicates(["partition_id", "offset_no"])
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle parallelism, the partition count for explicit repartitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _routed(classified: DataFrame, route: str) -> DataFrame:
+    """Messages of one route with their text parsed again (once) for field extraction."""
+    return classified.filter(F.col("routed_to") == route).withColumn(
+        "_v", J.parse_fields(F.col("value"), MESSAGE_FIELDS))
 
 
 def topic_transactions(classified: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -160,7 +211,7 @@ def topic_transactions(classified: DataFrame, loaded_at: Column | None = None) -
     v = F.col("_v")
     created = epoch_seconds(J.get(v, "created_at", "long"))
     clock = loaded_at if loaded_at is not None else F.col("publish_time")
-    return classified.filter(F.col("routed_to") == ROUTE_TRANSACTIONS).select(
+    return _routed(classified, ROUTE_TRANSACTIONS).select(
         J.get(v, "transaction_id", "long").alias("transaction_id"),
         uint32_id(J.as_text(v, "user_id")).alias("user_id"),
         _text(J.get(v, "user_uuid", "string")).alias("user_uuid"),
@@ -181,7 +232,7 @@ def topic_cancellations(classified: DataFrame, loaded_at: Column | None = None)
     v = F.col("_v")
     cancelled = parse_cancel_time(J.get(v, "cancelled_at", "string"))
     clock = loaded_at if loaded_at is not None else F.col("publish_time")
-    return classified.filter(F.col("routed_to") == ROUTE_CANCELLATIONS).select(
+    return _routed(classified, ROUTE_CANCELLATIONS).select(
         F.lit(None).cast("long").alias("cancellation_id"),
         J.get(v, "original_transaction_id", "long").alias("original_transaction_id"),
         _text(J.get(v, "reason", "string")).alias("reason"),
@@ -198,7 +249,7 @@ def topic_rates(classified: DataFrame, loaded_at: Column | None = None) -> DataF
     v = F.col("_v")
     ts = epoch_seconds(J.get(v, "timestamp", "long"))
     clock = loaded_at if loaded_at is not None else F.col("publish_time")
-    return classified.filter(F.col("routed_to") == ROUTE_RATES).select(
+    return _routed(classified, ROUTE_RATES).select(
         J.get(v, "update_id", "long").alias("update_id"),
         ts.alias("rate_timestamp"),
         F.coalesce(J.get(v, "rate_tgrk_punk", "double"), F.lit(0.0)).alias("rate_tgrk_punk"),
