@@ -70,12 +70,13 @@ def closing_rates(dates: DataFrame, rates: DataFrame) -> DataFrame:
     rate_timestamp dated on or before it; ties go to the greater update_id
     (null lowest), then the greater rates.  Both rates come from that one row.
     """
-    return carry_forward_by_day(
+    in_force = carry_forward_by_day(
         dates,
         rates,
         day_of=F.to_date(F.col("rate_timestamp")),
         order=["rate_timestamp", "update_id", "rate_tgrk_punk", "rate_tgrk_rub"],
     )
+    return in_force.select("date", "update_id", "rate_timestamp", "rate_tgrk_punk", "rate_tgrk_rub")
 
 
 def _ordered_sum(terms):

@@ -227,6 +227,13 @@ def topic_transactions(classified: DataFrame, loaded_at: Column | None = None) -
     ).select(*TRANSACTION_COLUMNS)
 
 
+def topic_id_texts(classified: DataFrame) -> DataFrame:
+    """User and promo id values of transaction messages written as text (numbers by their digits)."""
+    v = F.col("_v")
+    return _routed(classified, ROUTE_TRANSACTIONS).select(
+        J.as_text(v, "user_id").alias("user_id"), J.as_text(v, "promo_code_id").alias("promo_code_id"))
+
+
 def topic_cancellations(classified: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Cancellation messages as raw cancellation rows; their id is always null."""
     v = F.col("_v")

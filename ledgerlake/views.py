@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import session as _session
 from ledgerlake.plans import marts as M
+from ledgerlake.plans import raw as R
+from ledgerlake.plans import reports as P
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.schemas import CANCELLATION_COLUMNS, CLEAN_COLUMNS, HORIZON_END, RATE_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.sources.feeds import read_tables
@@ -81,3 +83,146 @@ def test_vs_real(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_users(spark: SparkSession, folder: str) -> DataFrame:
     return M.cohort_users(ledger(spark, folder).clean)
+
+
+# --- rates, base currency and users over time ------------------------------------------------
+
+def closing_rates_daily(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.closing_rates_daily(lg.clean, lg.rates)
+
+
+def base_currency_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.base_currency_amounts(lg.clean, lg.rates)
+
+
+def rate_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return P.rate_coverage_daily(spark, ledger(spark, folder).rates)
+
+
+def user_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    return P.user_first_seen(ledger(spark, folder).clean)
+
+
+def first_day_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return P.first_day_flags(ledger(spark, folder).clean)
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return P.daily_active_users(ledger(spark, folder).clean)
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return P.weekly_cohort_retention(ledger(spark, folder).clean)
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.user_activity_summary(ledger(spark, folder).clean)
+
+
+def top_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return P.top_users_daily(ledger(spark, folder).clean)
+
+
+def failure_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return P.failure_rate_hourly(ledger(spark, folder).clean)
+
+
+def cancellation_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.cancellation_rate_daily(lg.clean, lg.cancellations)
+
+
+def promo_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return P.promo_usage_daily(ledger(spark, folder).clean)
+
+
+def expired_promo_uses(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.expired_promo_uses(lg.clean, lg.promo_codes)
+
+
+def revenue_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    return P.revenue_rolling_7d(revenue_daily(spark, folder))
+
+
+def currency_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.currency_mix_daily(P.base_rows(lg.clean, lg.rates))
+
+
+def hourly_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return P.hourly_volume_anomalies(spark, ledger(spark, folder).clean)
+
+
+# --- cancellations, loads and data quality ----------------------------------------------
+
+def cancellation_latency(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.cancellation_latency(lg.cancellations, lg.clean)
+
+
+def unmatched_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.unmatched_cancellations(lg.cancellations, lg.clean, lg.raw_transactions)
+
+
+def slot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return P.slot_inventory(spark, ledger(spark, folder).feeds.slot_transactions)
+
+
+def batch_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.batch_load_counts(lg.raw_transactions, lg.cancellations, lg.rates)
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return P.ingest_rejects(ledger(spark, folder).rejects)
+
+
+def cancel_time_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.cancel_time_parsing(lg.feeds.daily_cancellations, lg.messages)
+
+
+def id_text_typing(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.id_text_typing(lg.feeds.slot_transactions, R.topic_id_texts(lg.messages))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.late_arrival_profile(lg.feeds.slot_transactions, lg.topic_transactions)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.data_quality_report(lg.raw_transactions, lg.users)
+
+
+def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duplicate_id_report(ledger(spark, folder).raw_transactions)
+
+
+def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return P.batch_stream_reconciliation(ledger(spark, folder).raw_transactions)
+
+
+def user_directory_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.user_directory_conflicts(ledger(spark, folder).feeds.user_directory)
+
+
+def test_account_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.test_account_mismatch(lg.feeds.test_accounts, lg.users)
+
+
+def guest_and_unknown_daily(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.guest_and_unknown_daily(lg.raw_transactions, lg.users)
+
+
+def test_share_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return P.test_share_by_weekday(lg.raw_transactions, lg.users)
