@@ -11,11 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import session as _session
+from ledgerlake.plans import estimates as E
+from ledgerlake.plans import learned as L
 from ledgerlake.plans import marts as M
 from ledgerlake.plans import raw as R
 from ledgerlake.plans import reports as P
 from ledgerlake.plans.ledger import Ledger
-from ledgerlake.schemas import CANCELLATION_COLUMNS, CLEAN_COLUMNS, HORIZON_END, RATE_COLUMNS, TRANSACTION_COLUMNS
+from ledgerlake.schemas import (
+    CANCELLATION_COLUMNS,
+    CLEAN_COLUMNS,
+    HORIZON_END,
+    HORIZON_START,
+    RATE_COLUMNS,
+    TRANSACTION_COLUMNS,
+)
 from ledgerlake.sources.feeds import read_tables
 
 # Date the promo report tests expiry against when none is given: the end of
@@ -226,3 +235,48 @@ def guest_and_unknown_daily(spark: SparkSession, folder: str) -> DataFrame:
 def test_share_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     lg = ledger(spark, folder)
     return P.test_share_by_weekday(lg.raw_transactions, lg.users)
+
+
+# --- estimates, identities and learned scores ---------------------------------------------
+
+def daily_active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return E.daily_active_users_approx(ledger(spark, folder).clean)
+
+
+def amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return E.amount_quantiles_approx(ledger(spark, folder).clean)
+
+
+def heavy_hitter_users(spark: SparkSession, folder: str) -> DataFrame:
+    return E.heavy_hitter_users(ledger(spark, folder).raw_transactions)
+
+
+def promo_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return E.promo_reach_approx(ledger(spark, folder).clean)
+
+
+def audit_sample_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return E.audit_sample_daily(ledger(spark, folder).clean, k=50)
+
+
+def identity_links(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return E.identity_links(lg.feeds.user_directory, lg.raw_transactions)
+
+
+def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return L.fraud_risk_scores(lg.clean, lg.cancellations)
+
+
+def test_user_detector(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return L.test_user_detector(lg.raw_transactions, lg.users)
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return L.user_segments(ledger(spark, folder).clean)
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return L.daily_volume_forecast(revenue_daily(spark, folder), history_from=HORIZON_START[:10])
