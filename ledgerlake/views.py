@@ -9,6 +9,7 @@ under a fresh folder in the session's shared root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import session as _session
 from ledgerlake.plans import estimates as E
@@ -16,6 +17,8 @@ from ledgerlake.plans import learned as L
 from ledgerlake.plans import marts as M
 from ledgerlake.plans import raw as R
 from ledgerlake.plans import reports as P
+from ledgerlake.plans import refresh as REF
+from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.schemas import (
     CANCELLATION_COLUMNS,
@@ -23,9 +26,11 @@ from ledgerlake.schemas import (
     HORIZON_END,
     HORIZON_START,
     RATE_COLUMNS,
+    SOURCE_FILES,
     TRANSACTION_COLUMNS,
 )
 from ledgerlake.sources.feeds import read_tables
+from ledgerlake.streaming import topic as TS
 
 # Date the promo report tests expiry against when none is given: the end of
 # the feed's horizon.
@@ -280,3 +285,96 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return L.daily_volume_forecast(revenue_daily(spark, folder), history_from=HORIZON_START[:10])
+
+
+# --- jobs that write the warehouse -----------------------------------------------------------
+# Each run writes a new warehouse under the session's shared folder and
+# returns the table it wrote, read back.
+
+def _warehouse(spark: SparkSession, name: str) -> W.Warehouse:
+    _session.prepare(spark)
+    return W.Warehouse(spark, _session.fresh_location(spark, name))
+
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.topic_file_stream(spark, folder, file_glob="topic_messages.parquet")
+
+
+def users_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "users-load")
+    W.users_load(wh, read_tables(spark, folder).user_directory)
+    return wh.users()
+
+
+def test_users_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "test-users-load")
+    W.test_users_load(wh, read_tables(spark, folder).test_accounts)
+    return wh.test_users()
+
+
+def promo_codes_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "promo-codes-load")
+    W.promo_codes_load(wh, read_tables(spark, folder).promo_catalog)
+    return wh.promo_codes()
+
+
+def slot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "slot-ingest")
+    feeds = read_tables(spark, folder)
+    W.users_load(wh, feeds.user_directory)
+    W.slot_ingest(wh, feeds.slot_transactions)
+    return wh.raw_transactions()
+
+
+def slot_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the whole horizon as two overlapping ranges, the later one first."""
+    wh = _warehouse(spark, "slot-backfill")
+    feeds = read_tables(spark, folder)
+    W.users_load(wh, feeds.user_directory)
+    W.slot_range_backfill(wh, feeds.slot_transactions, "2026-05-10 00:00:00", HORIZON_END)
+    W.slot_range_backfill(wh, feeds.slot_transactions, HORIZON_START, "2026-05-15 00:00:00")
+    return wh.raw_transactions()
+
+
+def _with_topic(spark: SparkSession, folder: str, name: str) -> tuple[W.Warehouse, Ledger]:
+    """A warehouse with users loaded and the topic ingested as a stream."""
+    wh = _warehouse(spark, name)
+    feeds = read_tables(spark, folder)
+    W.users_load(wh, feeds.user_directory)
+    TS.start_ingest(wh, _topic_stream(spark, folder)).awaitTermination()
+    return wh, Ledger(feeds)
+
+
+def cancellations_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh, lg = _with_topic(spark, folder, "cancellations-ingest")
+    W.cancellations_ingest(wh, lg.feeds.daily_cancellations)
+    return wh.raw_cancellations().filter(F.col("_source") == SOURCE_FILES)
+
+
+def rates_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh, lg = _with_topic(spark, folder, "rates-ingest")
+    W.rates_ingest(wh, lg.feeds.daily_rates)
+    return wh.raw_rates().filter(F.col("_source") == SOURCE_FILES)
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _with_topic(spark, folder, "stream-ingest")
+    return TS.routing_log(wh).select("partition_id", "offset_no", "kind", "routed_to")
+
+
+def valid_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
+    wh, lg = _with_topic(spark, folder, "valid-versions")
+    W.slot_ingest(wh, lg.feeds.slot_transactions)
+    return wh.clean_versions()
+
+
+def clean_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    wh, lg = _with_topic(spark, folder, "clean-compaction")
+    W.slot_ingest(wh, lg.feeds.slot_transactions)
+    W.compact_clean(wh)
+    return wh.clean()
+
+
+def marts_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    wh = _warehouse(spark, "marts-refresh")
+    return REF.refresh(wh, read_tables(spark, folder), _topic_stream(spark, folder), as_of)
