@@ -9,18 +9,18 @@ Spark code; each query's SQL appends its final ``SELECT``.
 from __future__ import annotations
 
 
-def _uint32(expr: str) -> str:
+def uint32_sql(expr: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({expr}, '[0-9]{{1,10}}') "
         f"AND TRY_CAST({expr} AS UBIGINT) <= 4294967295 THEN TRY_CAST({expr} AS BIGINT) END"
     )
 
 
-def _epoch(expr: str) -> str:
+def epoch_sql(expr: str) -> str:
     return f"make_timestamp(CAST(coalesce({expr}, 0) AS BIGINT) * 1000000)"
 
 
-def _cancel_time(expr: str) -> str:
+def cancel_time_sql(expr: str) -> str:
     return f"""coalesce(
       CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
            THEN try_strptime({expr}, '%Y-%m-%d %H:%M:%S') END,
@@ -98,14 +98,14 @@ promo_dim AS (
 ),
 file_tx AS (
   SELECT CAST(coalesce(transaction_id, 0) AS BIGINT) AS transaction_id,
-         {_uint32('user_id')} AS user_id,
+         {uint32_sql('user_id')} AS user_id,
          coalesce(user_uuid, '') AS user_uuid,
          CAST(coalesce(amount, 0) AS INTEGER) AS amount,
          coalesce(currency, '') AS currency,
          coalesce(transaction_type, '') AS transaction_type,
-         {_uint32('promo_code_id')} AS promo_code_id,
+         {uint32_sql('promo_code_id')} AS promo_code_id,
          coalesce(status, '') AS status,
-         {_epoch('created_at')} AS created_at,
+         {epoch_sql('created_at')} AS created_at,
          slot_day || '_' || slot AS _batch_id,
          'batch_s3' AS _source,
          strptime(slot_day || ' ' || slot, '%Y-%m-%d %H-%M') + INTERVAL 10 MINUTE AS _loaded_at
@@ -133,7 +133,7 @@ msg_routed AS (
       WHEN kind = 'transaction' AND NOT ({_TX_KINDS}) THEN 'bad_field'
       WHEN kind = 'cancellation' AND NOT ({_CANCEL_KINDS}) THEN 'bad_field'
       WHEN kind = 'exchange_rate' AND NOT ({_RATE_KINDS}) THEN 'bad_field'
-      WHEN kind = 'cancellation' AND cancel_text IS NOT NULL AND {_cancel_time('cancel_text')} IS NULL
+      WHEN kind = 'cancellation' AND cancel_text IS NOT NULL AND {cancel_time_sql('cancel_text')} IS NULL
         THEN 'bad_time'
     END AS reject_reason
   FROM msg_kinds
@@ -152,15 +152,15 @@ msg_final AS (
 ),
 topic_tx AS (
   SELECT CAST(json_extract(jo, '$.transaction_id') AS BIGINT) AS transaction_id,
-         {_uint32("json_extract_string(jo, '$.user_id')")} AS user_id,
+         {uint32_sql("json_extract_string(jo, '$.user_id')")} AS user_id,
          coalesce(json_extract_string(jo, '$.user_uuid'), '') AS user_uuid,
          CAST(coalesce(CAST(json_extract(jo, '$.amount') AS BIGINT), 0) AS INTEGER) AS amount,
          coalesce(json_extract_string(jo, '$.currency'), '') AS currency,
          coalesce(json_extract_string(jo, '$.transaction_type'), '') AS transaction_type,
-         {_uint32("json_extract_string(jo, '$.promo_code_id')")} AS promo_code_id,
+         {uint32_sql("json_extract_string(jo, '$.promo_code_id')")} AS promo_code_id,
          coalesce(json_extract_string(jo, '$.status'), '') AS status,
-         {_epoch("CAST(json_extract(jo, '$.created_at') AS BIGINT)")} AS created_at,
-         'stream_' || strftime({_epoch("CAST(json_extract(jo, '$.created_at') AS BIGINT)")}, '%Y-%m-%d') AS _batch_id,
+         {epoch_sql("CAST(json_extract(jo, '$.created_at') AS BIGINT)")} AS created_at,
+         'stream_' || strftime({epoch_sql("CAST(json_extract(jo, '$.created_at') AS BIGINT)")}, '%Y-%m-%d') AS _batch_id,
          'stream_kafka' AS _source,
          publish_time AS _loaded_at,
          publish_time
@@ -170,19 +170,19 @@ topic_cancel AS (
   SELECT CAST(NULL AS BIGINT) AS cancellation_id,
          CAST(json_extract(jo, '$.original_transaction_id') AS BIGINT) AS original_transaction_id,
          coalesce(json_extract_string(jo, '$.reason'), '') AS reason,
-         {_cancel_time('cancel_text')} AS cancelled_at,
+         {cancel_time_sql('cancel_text')} AS cancelled_at,
          CAST(coalesce(CAST(json_extract(jo, '$.refund_amount') AS BIGINT), 0) AS INTEGER) AS refund_amount,
-         CAST({_cancel_time('cancel_text')} AS DATE) AS _batch_date,
+         CAST({cancel_time_sql('cancel_text')} AS DATE) AS _batch_date,
          'stream_kafka' AS _source,
          publish_time AS _loaded_at
   FROM msg_final WHERE routed_to = 'cancellations'
 ),
 topic_rate AS (
   SELECT CAST(json_extract(jo, '$.update_id') AS BIGINT) AS update_id,
-         {_epoch("CAST(json_extract(jo, '$.timestamp') AS BIGINT)")} AS rate_timestamp,
+         {epoch_sql("CAST(json_extract(jo, '$.timestamp') AS BIGINT)")} AS rate_timestamp,
          coalesce(CAST(json_extract(jo, '$.rate_tgrk_punk') AS DOUBLE), 0.0) AS rate_tgrk_punk,
          coalesce(CAST(json_extract(jo, '$.rate_tgrk_rub') AS DOUBLE), 0.0) AS rate_tgrk_rub,
-         CAST({_epoch("CAST(json_extract(jo, '$.timestamp') AS BIGINT)")} AS DATE) AS _batch_date,
+         CAST({epoch_sql("CAST(json_extract(jo, '$.timestamp') AS BIGINT)")} AS DATE) AS _batch_date,
          'stream_kafka' AS _source,
          publish_time AS _loaded_at
   FROM msg_final WHERE routed_to = 'rates'
@@ -191,7 +191,7 @@ file_cancel_parsed AS (
   SELECT cancellation_id,
          CAST(coalesce(original_transaction_id, 0) AS BIGINT) AS original_transaction_id,
          coalesce(reason, '') AS reason,
-         {_cancel_time('cancelled_at')} AS cancelled_at,
+         {cancel_time_sql('cancelled_at')} AS cancelled_at,
          CAST(coalesce(refund_amount, 0) AS INTEGER) AS refund_amount,
          CAST(file_day AS DATE) AS _batch_date,
          'batch_s3' AS _source,
@@ -208,7 +208,7 @@ file_cancel AS (
     AND _batch_date NOT IN (SELECT _batch_date FROM topic_cancel WHERE _batch_date IS NOT NULL)
 ),
 file_rate AS (
-  SELECT update_id, {_epoch('"timestamp"')} AS rate_timestamp,
+  SELECT update_id, {epoch_sql('"timestamp"')} AS rate_timestamp,
          coalesce(rate_tgrk_punk, 0.0) AS rate_tgrk_punk, coalesce(rate_tgrk_rub, 0.0) AS rate_tgrk_rub,
          CAST(file_day AS DATE) AS _batch_date, 'batch_s3' AS _source,
          CAST(CAST(file_day AS DATE) + 1 AS TIMESTAMP) AS _loaded_at

@@ -18,8 +18,8 @@ FROM clean WHERE transaction_type = 'purchase' AND status = 'completed' AND amou
 GROUP BY ALL
 """)
 
-REVENUE_DAILY_SQL = with_ledger("""
-, per_currency AS (
+REVENUE_DAILY_CTES = """
+per_currency AS (
   SELECT CAST(created_at AS DATE) AS date, currency, count(*) AS n,
          sum(CASE WHEN transaction_type = 'refund' THEN -CAST(amount AS BIGINT) ELSE CAST(amount AS BIGINT) END) AS s
   FROM clean
@@ -36,11 +36,14 @@ REVENUE_DAILY_SQL = with_ledger("""
            ELSE 1.0 END AS term
   FROM per_currency p LEFT JOIN closing c USING (date)
 )
+"""
+
+REVENUE_DAILY_SQL = with_ledger(", " + REVENUE_DAILY_CTES.strip() + """
 SELECT date, CAST(sum(n) AS BIGINT) AS tx_count,
        round_even(list_reduce(list(term ORDER BY currency) FILTER (WHERE term IS NOT NULL), lambda a, b: a + b) * 100, 0)
          / 100 AS revenue_tgrk
 FROM terms GROUP BY date
-""").replace("WITH ", "WITH ", 1).replace(")\n, per_currency", "),\nper_currency", 1)
+""").replace(")\n, per_currency", "),\nper_currency", 1)
 
 PROMO_ANALYSIS_SQL = with_ledger("""
 , uses AS (

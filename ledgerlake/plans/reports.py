@@ -26,7 +26,8 @@ from ledgerlake.schemas import (
     SOURCE_TOPIC,
 )
 
-EPOCH_TS = F.lit("1970-01-01 00:00:00").cast("timestamp")
+def _epoch_ts() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp")
 HORIZON_SLOTS = 30 * 24 * 60 // SLOT_MINUTES
 HORIZON_HOURS = 30 * 24
 
@@ -296,7 +297,7 @@ def cancellation_latency(cancellations: DataFrame, clean: DataFrame) -> DataFram
     """Each raw cancellation with its matched transaction time and hours to cancel."""
     m = M.match_cancellations(cancellations, clean)
     matched = F.col("matched") == 1
-    ok = matched & (F.col("created_at") > EPOCH_TS) & (F.col("cancelled_at") >= F.col("created_at"))
+    ok = matched & (F.col("created_at") > _epoch_ts()) & (F.col("cancelled_at") >= F.col("created_at"))
     return m.select(
         "cancellation_id", "original_transaction_id", "reason", "cancelled_at", "created_at",
         F.col("matched").cast("int"),
@@ -394,7 +395,7 @@ def late_arrival_profile(slot_rows: DataFrame, topic_tx: DataFrame) -> DataFrame
         (F.unix_seconds(slot_arrival(F.col("slot_day"), F.col("slot"))) - F.col("created_at"))
         .cast("double").alias("delay"),
     )
-    topic_delay = topic_tx.filter(F.col("created_at") != EPOCH_TS).select(
+    topic_delay = topic_tx.filter(F.col("created_at") != _epoch_ts()).select(
         F.lit("topic").alias("source"),
         F.to_date("_loaded_at").alias("arrival_date"),
         ((F.unix_micros("_loaded_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("delay"),
