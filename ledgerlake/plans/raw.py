@@ -133,13 +133,25 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     and it is computed before the per-message aggregate, so filters on
     ``routed_to`` stay above it and each text is parsed once.
     """
-    base = ["partition_id", "offset_no", "publish_time", "value"]
-    v = F.col("_v")
     # Spread messages by their key first: the per-message aggregate below
     # reuses this partitioning, and parsing runs with full parallelism even
     # when the source delivers few, large splits.
     spread = messages.repartition(shuffle_partitions(messages), "partition_id", "offset_no")
-    parsed = spread.select(*base, J.parse_fields(F.col("value"), MESSAGE_FIELDS).alias("_v"))
+    return route_rows(spread).groupBy("partition_id", "offset_no").agg(
+        *[F.first(c).alias(c)
+          for c in ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")]
+    )
+
+
+def route_rows(messages: DataFrame) -> DataFrame:
+    """The routing decision for every message row, without collapsing copies.
+
+    Streams use this directly and remove copies with their own stateful
+    de-duplication; batch loads use :func:`classify_messages`.
+    """
+    base = ["partition_id", "offset_no", "publish_time", "value"]
+    v = F.col("_v")
+    parsed = messages.select(*base, J.parse_fields(F.col("value"), MESSAGE_FIELDS).alias("_v"))
     typed = parsed.select(
         *base, "_v", J.is_object(v).alias("_obj"),
         *[J.field_type(v, name).alias(f"_t_{name}") for name in MESSAGE_FIELDS],
@@ -185,10 +197,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .otherwise(F.lit(ROUTE_DROPPED))
         .alias("routed_to"),
     )
-    return routed.groupBy("partition_id", "offset_no").agg(
-        *[F.first(c).alias(c)
-          for c in ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")]
-    )
+    return routed
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -202,11 +211,13 @@ def _routed(classified: DataFrame, route: str) -> DataFrame:
         "_v", J.parse_fields(F.col("value"), MESSAGE_FIELDS))
 
 
-def topic_transactions(classified: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+def topic_transactions(classified: DataFrame, loaded_at: Column | None = None,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Transaction messages as raw transaction rows, stamped with stream lineage.
 
     The load clock defaults to the message's publish time, so a replayed
-    micro-batch stamps the same rows again.
+    micro-batch stamps the same rows again.  ``keep`` names message columns
+    to carry along (a stream keeps ``publish_time`` for its watermark).
     """
     v = F.col("_v")
     created = epoch_seconds(J.get(v, "created_at", "long"))
@@ -224,7 +235,8 @@ def topic_transactions(classified: DataFrame, loaded_at: Column | None = None) -
         F.concat(F.lit("stream_"), F.date_format(created, "yyyy-MM-dd")).alias("_batch_id"),
         F.lit(SOURCE_TOPIC).alias("_source"),
         clock.cast("timestamp").alias("_loaded_at"),
-    ).select(*TRANSACTION_COLUMNS)
+        *keep,
+    ).select(*TRANSACTION_COLUMNS, *keep)
 
 
 def topic_id_texts(classified: DataFrame) -> DataFrame:

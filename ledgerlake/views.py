@@ -30,6 +30,7 @@ from ledgerlake.schemas import (
     TRANSACTION_COLUMNS,
 )
 from ledgerlake.sources.feeds import read_tables
+from ledgerlake.streaming import live as LV
 from ledgerlake.streaming import topic as TS
 
 # Date the promo report tests expiry against when none is given: the end of
@@ -378,3 +379,65 @@ def clean_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def marts_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     wh = _warehouse(spark, "marts-refresh")
     return REF.refresh(wh, read_tables(spark, folder), _topic_stream(spark, folder), as_of)
+
+
+# --- live reports from the topic stream ----------------------------------------------------
+
+def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current valid version of every transaction seen on the topic (no file rows)."""
+    wh, _ = _with_topic(spark, folder, "stream-latest")
+    return wh.clean()
+
+
+def stream_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _with_topic(spark, folder, "stream-health")
+    return TS.routing_log(wh).groupBy(F.date_trunc("hour", "publish_time").alias("dt"), "routed_to").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("bytes").cast("long").alias("bytes"))
+
+
+def _live_root(spark: SparkSession, name: str) -> str:
+    _session.prepare(spark)
+    return _session.fresh_location(spark, name)
+
+
+def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = _live_root(spark, "stream-hourly")
+    tx = LV.stream_transactions(_topic_stream(spark, folder))
+    out = LV.result_of(root, "hourly")
+    LV.run_append(LV.hourly_counts(tx), out, LV.checkpoint_of(root, "hourly"))
+    emitted = spark.read.schema(LV.HOURLY).parquet(out)
+    accepted = LV.accepted_hourly_rows(
+        ledger(spark, folder).topic_transactions.withColumn("publish_time", F.col("_loaded_at")))
+    return LV.final_hourly_counts(emitted, accepted)
+
+
+def recent_activity_counter(spark: SparkSession, folder: str) -> DataFrame:
+    root = _live_root(spark, "recent-activity")
+    tx = LV.stream_transactions(_topic_stream(spark, folder))
+    out = LV.result_of(root, "recent")
+    LV.run_updating(LV.recent_activity(tx), out, LV.checkpoint_of(root, "recent"))
+    return LV.latest_rows(spark, out, ["window_start"], LV.RECENT)
+
+
+def stream_user_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "running-totals")
+    W.users_load(wh, read_tables(spark, folder).user_directory)
+    tx = LV.stream_transactions(_topic_stream(spark, folder))
+    out = LV.result_of(wh.root, "running_totals")
+    LV.run_updating(LV.user_running_totals(tx, wh.users()), out, LV.checkpoint_of(wh.root, "running_totals"))
+    return LV.latest_rows(spark, out, ["user_id", "currency"], LV.RUNNING_TOTALS)
+
+
+def stream_publish_lag(spark: SparkSession, folder: str) -> DataFrame:
+    root = _live_root(spark, "publish-lag")
+    tx = LV.stream_transactions(_topic_stream(spark, folder))
+    out = LV.result_of(root, "lag")
+    LV.run_updating(LV.publish_lag(tx), out, LV.checkpoint_of(root, "lag"))
+    return LV.latest_rows(spark, out, ["dt"], LV.PUBLISH_LAG)
+
+
+def stream_replay_filter(spark: SparkSession, folder: str) -> DataFrame:
+    root = _live_root(spark, "replay-filter")
+    out = LV.result_of(root, "replays")
+    LV.run_append(LV.replay_filter(_topic_stream(spark, folder)), out, LV.checkpoint_of(root, "replays"))
+    return spark.read.schema(LV.REPLAY).parquet(out)
