@@ -7,12 +7,12 @@ transaction file rows carry ``slot_day``/``slot`` and daily file rows carry
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlake import schemas as S
 
@@ -60,7 +60,7 @@ class Feeds:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One feed extract from ``<folder>/<name>.parquet``, projected to its declared columns."""
     schema = delivered_schema(name)
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -74,53 +74,62 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _existing(paths: list[str]) -> list[str]:
-    return [p for p in paths if os.path.exists(p)]
+def _read_json(spark: SparkSession, schema: T.StructType, base: str, paths: list[str]) -> DataFrame | None:
+    """JSON lines under ``paths`` (globs allowed) with a declared schema; None when nothing matches.
+
+    A period with no files is not an error: the reader's PATH_NOT_FOUND is
+    turned into "no rows", which works the same on local disks and object
+    stores.  Any other I/O error is raised.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", base).option("mode", "PERMISSIVE").json(paths)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
 
 
-def read_slot_files(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+def read_slot_files(spark: SparkSession, root: str, days: list[str] | None = None,
+                    file_glob: str = "transactions.jsonl") -> DataFrame:
     """Transaction files under ``root/day=YYYY-MM-DD/slot=HH-MM/transactions.jsonl``.
 
     The folder keys become ``slot_day`` and ``slot``.  Only the folders of the
     requested days are listed; a missing day or root gives no rows.  Slot
     filtering inside the days is left to partition pruning by the caller.
     """
+    schema = T.StructType(list(S.SLOT_FILE.fields) + [
+        T.StructField("day", T.StringType()), T.StructField("slot", T.StringType())])
     if days is None:
-        paths = [root] if os.path.exists(root) else []
+        globs = [f"{root}/day=*/slot=*/{file_glob}"]
     else:
-        paths = _existing([os.path.join(root, f"day={d}") for d in days])
-    if not paths:
+        globs = [f"{root}/day={d}/slot=*/{file_glob}" for d in days]
+    frames = [f for f in (_read_json(spark, schema, root, [g]) for g in globs) if f is not None]
+    if not frames:
         return empty(spark, delivered_schema("slot_transactions"))
-    schema = T.StructType(list(S.SLOT_FILE.fields) + [
-        T.StructField("day", T.StringType()), T.StructField("slot", T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .option("mode", "PERMISSIVE")
-        .json([os.path.join(p, "slot=*", "transactions.jsonl") if days is not None
-               else os.path.join(p, "day=*", "slot=*", "transactions.jsonl") for p in paths])
-    )
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f)
     return df.withColumnRenamed("day", "slot_day").select(*delivered_schema("slot_transactions").fieldNames())
 
 
-def read_daily_files(spark: SparkSession, root: str, feed: str, days: list[str] | None = None) -> DataFrame:
+def read_daily_files(spark: SparkSession, root: str, feed: str, days: list[str] | None = None,
+                     file_glob: str = "*.jsonl") -> DataFrame:
     """Daily files under ``root/day=YYYY-MM-DD/<file>.jsonl`` with ``file_day`` from the folder."""
     wire, _ = _FILE_KEYS[feed]
-    if days is None:
-        paths = [os.path.join(root, "day=*")] if os.path.exists(root) else []
-    else:
-        paths = _existing([os.path.join(root, f"day={d}") for d in days])
-    if not paths:
-        return empty(spark, delivered_schema(feed))
     schema = T.StructType(list(wire.fields) + [T.StructField("day", T.StringType())])
-    df = spark.read.schema(schema).option("basePath", root).json(
-        [os.path.join(p, "*.jsonl") for p in paths])
+    globs = ([f"{root}/day=*/{file_glob}"] if days is None
+             else [f"{root}/day={d}/{file_glob}" for d in days])
+    frames = [f for f in (_read_json(spark, schema, root, [g]) for g in globs) if f is not None]
+    if not frames:
+        return empty(spark, delivered_schema(feed))
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f)
     return df.withColumnRenamed("day", "file_day").select(*delivered_schema(feed).fieldNames())
 
 
 def read_reference_file(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A one-off reference file (users, test users or promo codes)."""
     wire, _ = _FILE_KEYS[feed]
-    if not os.path.exists(path):
-        return empty(spark, wire)
-    return spark.read.schema(wire).json(path)
+    df = _read_json(spark, wire, path, [path])
+    return empty(spark, wire) if df is None else df
