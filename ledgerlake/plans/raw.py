@@ -52,6 +52,8 @@ INT32_FIELDS = ("amount", "refund_amount")
 MESSAGE_FIELDS = ["_source", *TRANSACTION_FIELDS, *CANCELLATION_FIELDS, *RATE_FIELDS]
 INT32_RANGE = (-2147483648, 2147483647)
 
+CLASSIFIED_FIELDS = ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")
+
 ROUTE_TRANSACTIONS = "transactions"
 ROUTE_CANCELLATIONS = "cancellations"
 ROUTE_RATES = "rates"
@@ -137,10 +139,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # reuses this partitioning, and parsing runs with full parallelism even
     # when the source delivers few, large splits.
     spread = messages.repartition(shuffle_partitions(messages), "partition_id", "offset_no")
-    return route_rows(spread).groupBy("partition_id", "offset_no").agg(
-        *[F.first(c).alias(c)
-          for c in ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")]
-    )
+    # The per-message result is packed into one struct: every reader then uses
+    # the same aggregate whatever columns it needs, so one query that reads
+    # several routes shares a single parse and shuffle (exchange reuse).
+    packed = route_rows(spread).groupBy("partition_id", "offset_no").agg(
+        F.first(F.struct(*CLASSIFIED_FIELDS)).alias("_m"))
+    return packed.select("partition_id", "offset_no", *[F.col(f"_m.{c}").alias(c) for c in CLASSIFIED_FIELDS])
 
 
 def route_rows(messages: DataFrame) -> DataFrame:
