@@ -1,6 +1,8 @@
 """The seven business reports over the clean, raw and rate tables.
 
-Each report is a function of DataFrames.  Filters are applied after the
+Each report is a function of DataFrames and returns its rows in the order a
+dashboard shows them (time first, ties broken by the remaining keys); the
+sort runs on the small aggregated result.  Filters are applied after the
 current version is chosen (a later negative purchase still replaces an earlier
 positive one), and every report aggregates before it joins, so shuffles carry
 per-group totals rather than transactions.
@@ -36,7 +38,8 @@ def hourly_distribution(clean: DataFrame) -> DataFrame:
     """Count and native sum per hour, type and currency; negative amounts only for transfers."""
     rows = clean.filter((F.col("amount") >= 0) | (F.col("transaction_type") == "transfer"))
     return rows.groupBy(_hour(), "transaction_type", "currency").agg(
-        F.count(F.lit(1)).alias("tx_count"), _total().alias("total_amount"))
+        F.count(F.lit(1)).alias("tx_count"), _total().alias("total_amount")
+    ).orderBy("dt", "transaction_type", "currency")
 
 
 def completed_purchases(clean: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def completed_purchases(clean: DataFrame) -> DataFrame:
 def purchases_hourly(clean: DataFrame) -> DataFrame:
     """Count and native sum of completed positive purchases per hour and currency."""
     return completed_purchases(clean).groupBy(_hour(), "currency").agg(
-        F.count(F.lit(1)).alias("tx_count"), _total().alias("total_amount"))
+        F.count(F.lit(1)).alias("tx_count"), _total().alias("total_amount")).orderBy("dt", "currency")
 
 
 def revenue_rows(clean: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def revenue_daily(clean: DataFrame, rates: DataFrame) -> DataFrame:
     return converted.groupBy("date").agg(
         F.sum("n").cast("long").alias("tx_count"),
         round_half_even(_ordered_sum(F.collect_list(F.struct("currency", "term"))), 2).alias("revenue_tgrk"),
-    )
+    ).orderBy("date")
 
 
 def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.date) -> DataFrame:
@@ -133,7 +136,7 @@ def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.dat
         percent(F.col("actual_uses"), F.col("max_uses"), 1).alias("usage_pct"),
         F.coalesce((F.col("expiry_date") < as_of_date).cast("int"), F.lit(0)).alias("is_expired"),
         (F.col("actual_uses") > F.col("max_uses")).cast("int").alias("is_over_limit"),
-    )
+    ).orderBy(F.col("actual_uses").desc(), "promo_code_id")
 
 
 def match_cancellations(cancellations: DataFrame, clean: DataFrame) -> DataFrame:
@@ -164,7 +167,7 @@ def cancellation_summary(cancellations: DataFrame, clean: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("cancel_count"),
         _total("refund_amount").alias("total_refund"),
         round_half_even(F.avg(cancellation_hours(matched)), 1).alias("avg_hours_to_cancel"),
-    )
+    ).orderBy("date", F.col("cancel_count").desc(), "reason")
 
 
 def test_vs_real(raw: DataFrame, users: DataFrame) -> DataFrame:
@@ -178,7 +181,8 @@ def test_vs_real(raw: DataFrame, users: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"), _total().alias("s"))
     flagged = per_user.join(users.select("user_id", F.col("is_test_user").alias("is_test")), "user_id")
     return flagged.groupBy("date", "is_test", "transaction_type", "status").agg(
-        F.sum("n").cast("long").alias("tx_count"), F.sum("s").cast("long").alias("total_amount"))
+        F.sum("n").cast("long").alias("tx_count"), F.sum("s").cast("long").alias("total_amount")
+    ).orderBy("date", "is_test", "transaction_type", "status")
 
 
 def user_days(clean: DataFrame) -> DataFrame:
@@ -201,4 +205,4 @@ def cohort_users(clean: DataFrame) -> DataFrame:
     return days.groupBy("date").agg(
         F.sum(F.when(is_new, F.col("n")).otherwise(F.lit(0))).cast("long").alias("new_users"),
         F.sum(F.when(is_new, F.lit(0)).otherwise(F.col("n"))).cast("long").alias("returning_users"),
-    )
+    ).orderBy("date")

@@ -441,3 +441,34 @@ def stream_replay_filter(spark: SparkSession, folder: str) -> DataFrame:
     out = LV.result_of(root, "replays")
     LV.run_append(LV.replay_filter(_topic_stream(spark, folder)), out, LV.checkpoint_of(root, "replays"))
     return spark.read.schema(LV.REPLAY).parquet(out)
+
+
+# --- SQL access ---------------------------------------------------------------------------------
+
+def register_views(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> list[str]:
+    """Register the warehouse tables and the seven reports as temporary views for SQL users.
+
+    Returns the view names.  Each view is a lazy plan over the feeds in
+    ``folder``: ``spark.sql("SELECT ... FROM transactions_clean")`` runs
+    through the same cleaning rule as the reports.
+    """
+    lg = ledger(spark, folder)
+    tables = {
+        "users": lg.users,
+        "test_users": lg.test_users,
+        "promo_codes": lg.promo_codes,
+        "transactions_raw": lg.raw_transactions,
+        "cancellations_raw": lg.cancellations,
+        "exchange_rates_raw": lg.rates,
+        "transactions_clean": lg.clean.select(*CLEAN_COLUMNS),
+        "hourly_distribution": M.hourly_distribution(lg.clean),
+        "purchases_hourly": M.purchases_hourly(lg.clean),
+        "revenue_daily": M.revenue_daily(lg.clean, lg.rates),
+        "promo_analysis": M.promo_analysis(lg.clean, lg.promo_codes, as_of),
+        "cancellation_summary": M.cancellation_summary(lg.cancellations, lg.clean),
+        "test_vs_real": M.test_vs_real(lg.raw_transactions, lg.users),
+        "cohort_users": M.cohort_users(lg.clean),
+    }
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)

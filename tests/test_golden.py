@@ -144,3 +144,21 @@ def sorted_rows(rows):
     from compare import _key, _norm
 
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def test_reports_come_ordered(ledger):
+    rows = M.cancellation_summary(ledger.cancellations, ledger.clean).collect()
+    assert [(r["date"], -r["cancel_count"]) for r in rows] == sorted((r["date"], -r["cancel_count"]) for r in rows)
+    promo = [r["actual_uses"] for r in M.promo_analysis(ledger.clean, ledger.promo_codes, "2026-05-02").collect()]
+    assert promo == sorted(promo, reverse=True)
+
+
+def test_views_answer_sql(spark, sf0001):
+    from ledgerlake import views as V
+
+    names = V.register_views(spark, sf0001)
+    assert "transactions_clean" in names
+    n = spark.sql("SELECT count(*) AS n FROM transactions_clean").collect()[0]["n"]
+    assert n == V.clean_transactions(spark, sf0001).count()
+    got = spark.sql("SELECT sum(new_users + returning_users) AS s FROM cohort_users").collect()[0]["s"]
+    assert got == n
