@@ -399,3 +399,27 @@ FROM (
   FROM topic_tx WHERE created_at <> TIMESTAMP '1970-01-01 00:00:00'
 ) GROUP BY ALL
 """)
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql.strip()})"
+
+
+def _marts_refresh_sql() -> str:
+    from ledgerlake.plans import ledger_sql as LS
+    from ledgerlake.plans import marts_sql as MS
+
+    parts = [
+        ("users", USERS_LOAD_SQL), ("test_users", TEST_USERS_LOAD_SQL), ("promo_codes", PROMO_CODES_LOAD_SQL),
+        ("transactions_raw", LS.COMBINED_RAW_TRANSACTIONS_SQL), ("cancellations_raw", with_ledger("SELECT * FROM cancels")),
+        ("exchange_rates_raw", with_ledger("SELECT * FROM rates")), ("transactions_clean", LS.CLEAN_TRANSACTIONS_SQL),
+        ("hourly_distribution", MS.HOURLY_DISTRIBUTION_SQL), ("purchases_hourly", MS.PURCHASES_HOURLY_SQL),
+        ("revenue_daily", MS.REVENUE_DAILY_SQL), ("promo_analysis", MS.PROMO_ANALYSIS_SQL),
+        ("cancellation_summary", MS.CANCELLATION_SUMMARY_SQL), ("test_vs_real", MS.TEST_VS_REAL_SQL),
+        ("cohort_users", MS.COHORT_USERS_SQL),
+    ]
+    return "\nUNION ALL\n".join(_count_of(n, s) for n, s in parts)
+
+
+# Row counts of every table the full refresh writes.
+MARTS_REFRESH_SQL = _marts_refresh_sql()
