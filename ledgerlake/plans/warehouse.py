@@ -290,19 +290,31 @@ def validate_new_loads(wh: Warehouse) -> None:
 def compact_clean(wh: Warehouse) -> str:
     """Rewrite the clean history as one current version per id into a new folder, then switch to it.
 
-    The compacted rows keep their arrival time, so every report on the
-    compacted table equals the report on the full history, and compacting
-    again changes nothing.  The new folder is written beside the old data,
-    never over a location being read; readers switch when its pointer row is
-    appended, the last step.
+    The set of clean loads it covers is written first and read back, so a load
+    committed while compaction runs is left for the next one rather than lost.
+    The new table starts from the previous compaction plus the versions of
+    loads committed since, so its cost follows the new data, not the whole
+    history.  Rows keep their arrival time: every report on the compacted
+    table equals the report on the full history, and compacting again changes
+    nothing.  The new folder is written beside the old one, never over a
+    location being read; readers switch when its pointer row is appended, the
+    last step.
     """
-    covered = wh.committed("clean/versions")
-    current = C.current_versions(
-        wh.clean_versions_with_loads().join(F.broadcast(covered), LOAD_ID, "left_semi").select(*S.CLEAN_COLUMNS))
     name = uuid.uuid4().hex[:12]
+    covered_path = wh.path(f"clean/compacted/{name}-covered")
+    wh.committed("clean/versions").write.parquet(covered_path)
+    covered = wh.spark.read.parquet(covered_path)
+    versions = wh.clean_versions_with_loads().join(F.broadcast(covered), LOAD_ID, "left_semi")
+    previous = wh.compacted()
+    if previous is None:
+        history = versions.select(*S.CLEAN_COLUMNS)
+    else:
+        data, prev_covered = previous
+        newer = versions.join(F.broadcast(prev_covered), LOAD_ID, "left_anti").select(*S.CLEAN_COLUMNS)
+        history = data.unionByName(newer)
     target = wh.path(f"clean/compacted/{name}")
+    current = C.current_versions(history)
     current.withColumn(MONTH, month_of(F.col("created_at"))).write.partitionBy(MONTH).parquet(target)
-    covered.write.parquet(wh.path(f"clean/compacted/{name}-covered"))
     pointer = wh.spark.createDataFrame([(name, target)], "name string, path string").withColumn(
         "created", F.current_timestamp())
     pointer.write.mode("append").parquet(wh.path("clean/pointer"))

@@ -139,3 +139,20 @@ def test_compaction_keeps_reports_and_is_stable(spark, sf0001):
     W.compact_clean(wh)
     again = _rows(M.cohort_users(wh.clean())), _rows(M.hourly_distribution(wh.clean()))
     assert before == after == again
+
+
+def test_loads_after_compaction_stay_visible(spark, sf0001):
+    feeds = read_tables(spark, sf0001)
+    plain = _warehouse(spark, "plain")
+    W.users_load(plain, feeds.user_directory)
+    W.slot_ingest(plain, feeds.slot_transactions)
+    want = _rows(plain.clean())
+
+    wh = _warehouse(spark, "compact-twice")
+    W.users_load(wh, feeds.user_directory)
+    W.slot_ingest(wh, feeds.slot_transactions.filter(F.col("slot_day") < "2026-05-12"))
+    W.compact_clean(wh)
+    W.slot_ingest(wh, feeds.slot_transactions)
+    assert _rows(wh.clean()) == want
+    W.compact_clean(wh)
+    assert _rows(wh.clean()) == want
