@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import session as _session
+from ledgerlake.plans import clean as C
 from ledgerlake.plans import estimates as E
 from ledgerlake.plans import learned as L
 from ledgerlake.plans import marts as M
@@ -63,7 +64,10 @@ def combined_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger(spark, folder).clean.select(*CLEAN_COLUMNS)
+    """The clean table; refuses to run while the users dimension is empty."""
+    lg = ledger(spark, folder)
+    C.require_users(lg.users)
+    return lg.clean.select(*CLEAN_COLUMNS)
 
 
 # --- the seven reports ------------------------------------------------------------------

@@ -162,3 +162,10 @@ def test_views_answer_sql(spark, sf0001):
     assert n == V.clean_transactions(spark, sf0001).count()
     got = spark.sql("SELECT sum(new_users + returning_users) AS s FROM cohort_users").collect()[0]["s"]
     assert got == n
+
+
+def test_clean_refuses_empty_users(spark, ledger):
+    from ledgerlake.plans.clean import EmptyUsersError, require_users
+
+    with pytest.raises(EmptyUsersError):
+        require_users(ledger.users.limit(0))
