@@ -113,11 +113,14 @@ def revenue_daily(clean: DataFrame, rates: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.date) -> DataFrame:
+def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.date,
+                   unused_count: int = 0) -> DataFrame:
     """Per promo code: completed uses against its limit, usage percentage, expiry and over-limit flags.
 
     Uses are counted per code first; the left join then keeps unused codes
-    with 0 uses and ignores ids that are not in the catalog.
+    and ignores ids that are not in the catalog.  An unused code counts
+    ``unused_count`` uses: 0 by default, 1 to reproduce dashboards that
+    counted the empty match of an unused code as one use.
     """
     uses = (
         clean.filter((F.col("status") == "completed") & F.col("promo_code_id").isNotNull())
@@ -126,7 +129,7 @@ def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.dat
     )
     as_of_date = F.lit(str(as_of)).cast("date")
     out = promo_codes.join(uses, "promo_code_id", "left").withColumn(
-        "actual_uses", F.coalesce(F.col("actual_uses"), F.lit(0)).cast("long"))
+        "actual_uses", F.coalesce(F.col("actual_uses"), F.lit(unused_count)).cast("long"))
     return out.select(
         "promo_code_id",
         "code",
@@ -198,11 +201,18 @@ def user_days(clean: DataFrame) -> DataFrame:
         "first_seen", F.min("first_at_day").over(w))
 
 
-def cohort_users(clean: DataFrame) -> DataFrame:
-    """Per day, clean transactions on their user's first active day versus later days."""
+def cohort_users(clean: DataFrame, unit: str = "transactions") -> DataFrame:
+    """Per day, clean activity on the user's first active day versus later days.
+
+    With ``unit="transactions"`` (the default) both columns count clean
+    transactions; with ``unit="users"`` they count distinct users instead.
+    """
+    if unit not in ("transactions", "users"):
+        raise ValueError(f"unit must be 'transactions' or 'users', not {unit!r}")
     days = user_days(clean)
     is_new = F.col("date") == F.col("first_date")
+    weight = F.col("n") if unit == "transactions" else F.lit(1)
     return days.groupBy("date").agg(
-        F.sum(F.when(is_new, F.col("n")).otherwise(F.lit(0))).cast("long").alias("new_users"),
-        F.sum(F.when(is_new, F.lit(0)).otherwise(F.col("n"))).cast("long").alias("returning_users"),
+        F.sum(F.when(is_new, weight).otherwise(F.lit(0))).cast("long").alias("new_users"),
+        F.sum(F.when(is_new, F.lit(0)).otherwise(weight)).cast("long").alias("returning_users"),
     ).orderBy("date")

@@ -169,3 +169,15 @@ def test_clean_refuses_empty_users(spark, ledger):
 
     with pytest.raises(EmptyUsersError):
         require_users(ledger.users.limit(0))
+
+
+def test_promo_analysis_counting_unused_codes_as_one_use(ledger):
+    rows = {r["promo_code_id"]: r for r in M.promo_analysis(
+        ledger.clean, ledger.promo_codes, "2026-05-02", unused_count=1).collect()}
+    assert (rows[20]["actual_uses"], rows[20]["usage_pct"], rows[20]["is_over_limit"]) == (1, 12.5, 0)
+    assert (rows[30]["actual_uses"], rows[30]["usage_pct"], rows[30]["is_over_limit"]) == (1, None, 1)
+
+
+def test_cohort_users_by_distinct_users(ledger):
+    assert rows_of_spark(M.cohort_users(ledger.clean, unit="users")) == sorted_rows([
+        (D(2026, 4, 30), 1, 0), (D(2026, 5, 1), 1, 1), (D(2026, 5, 2), 0, 2), (D(2026, 5, 3), 0, 1)])
