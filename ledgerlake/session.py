@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need for correct results (UTC) and for scale (AQE re-plans
 # joins from measured sizes and splits skewed partitions at run time).
@@ -28,23 +29,33 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names none,
-    as on a laptop or in tests, a fresh local folder is created and registered.
+    It is read from ``spark.checkpoint.dir``.  A local session that names none,
+    as on a laptop or in tests, gets a fresh local folder.  On a cluster a local
+    folder would be a different one on every machine, so there a missing setting
+    is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerlake-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        # setCheckpointDir makes a uuid subfolder; reuse it for tables too.
         root = sc.getCheckpointDir() or root
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This cuts the lineage: later steps read the files, which outlive any executor.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
