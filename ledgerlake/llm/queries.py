@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     context_tree,
+    lattice_sampling,
     line_dedup,
     minhash_join,
     page_rules,
@@ -75,3 +78,13 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind) for kind in secret_scan.BASE_KINDS],
         F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("found", place), ",").alias("spans"))
+
+
+def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different encodings of each document, with their inclusion scores."""
+    return lattice_sampling.sample_encodings(table(spark, folder, "documents"), tokenizer())
+
+
+def tokenizer() -> str:
+    """Path of the SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
