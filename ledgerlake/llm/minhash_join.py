@@ -11,7 +11,9 @@ wrong, and no pair within distance 19 is missed.
 Pairs within a large group of copies are never listed in full.  Documents with
 equal sets are one node.  Under each key, members first meet the key's smallest
 member; only those that this leaves outside the key's main component are then
-compared with the rest of it.  Every link is confirmed on the full sets.
+compared with the rest of it.  There, 512 further bits tell apart documents that
+are similar enough from those that are nearly so.  Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -30,12 +32,15 @@ from ledgerlake.session import written
 
 CHUNKS, CHUNK_SYMBOLS = 10, 5
 MAX_DISTANCE = 2 * CHUNKS - 1
+FINE_LONGS = 8  # of 64 one-bit symbols each
+FINE_SPREADS = 4.5  # standard deviations by which a true link may exceed its expected distance
 PARTNERS = 500  # texts compared with one text in one task
 BROADCAST_ROWS = 1_000_000  # pairs of ids, 16 bytes each
 
 _RANDOM = np.random.default_rng(20)
-_FLIPS = _RANDOM.integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64)
-_FACTORS = _RANDOM.integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SYMBOLS = CHUNKS * CHUNK_SYMBOLS + 64 * FINE_LONGS
+_FLIPS = _RANDOM.integers(0, 2**63, _SYMBOLS, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(0, 2**63, _SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -55,15 +60,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     source = docs.select(column(docs, doc_id).cast("long").alias("id"), column(docs, text).alias("text"))
     sketches = written(source.mapInPandas(
-        _sketcher(shingle_words), "id long, n_shingles long, set_1 long, set_2 long, chunks array<long>"), "sketches")
+        _sketcher(shingle_words), "id long, n_shingles long, set_1 long, set_2 long, chunks array<long>, fine array<long>"), "sketches")
     filled = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
-    nodes = filled.groupBy("n_shingles", "set_1", "set_2").agg(F.min("id").alias("node"), F.first("chunks").alias("chunks"))
+    nodes = filled.groupBy("n_shingles", "set_1", "set_2").agg(F.min("id").alias("node"), F.first("chunks").alias("chunks"), F.first("fine").alias("fine"))
     nodes = written(nodes, "nodes")
 
     members = _shared_keys(nodes)
     lowest = members.groupBy("key").agg(F.min("node").alias("other"))
     first = members.join(lowest, "key").filter("node != other").select("node", "other").distinct()
-    sizes = nodes.select("node", "n_shingles", *_chunk_columns())
+    sizes = nodes.select("node", "n_shingles", *_chunk_columns(), "fine")
     first = _close(first.join(sizes, "node").join(_renamed(sizes), "other"), min_percent)
     links = _confirmed(source, first, shingle_words, min_percent)
 
@@ -74,7 +79,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     placed = nodes.join(found, "node", "left").select(
         "n_shingles", "set_1", "set_2", F.coalesce("component_id", "node").alias("component_id"))
-    result = sketches.drop("chunks").join(placed, ["n_shingles", "set_1", "set_2"], "left")
+    result = sketches.drop("chunks", "fine").join(placed, ["n_shingles", "set_1", "set_2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     component = F.when(F.col("id").isNotNull(), component)
     return result.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"),
@@ -100,21 +105,23 @@ def _sketcher(size: int):
         for batch in batches:
             sets = [shingles(text, size) for text in batch["text"]]
             counts = np.array([len(s) for s in sets], np.int64)
-            out = pd.DataFrame({"id": batch["id"], "n_shingles": counts, "set_1": 0, "set_2": 0, "chunks": None})
+            out = pd.DataFrame({"id": batch["id"], "n_shingles": counts, "set_1": 0, "set_2": 0, "chunks": None, "fine": None})
             full = np.flatnonzero(counts)
             if len(full):
                 together = np.concatenate([sets[i] for i in full])
                 starts = np.cumsum(counts[full]) - counts[full]
                 out.loc[out.index[full], "set_1"] = np.add.reduceat(together, starts).view(np.int64)
                 out.loc[out.index[full], "set_2"] = np.bitwise_xor.reduceat(together * _STEP, starts).view(np.int64)
-                chunks = np.zeros((len(full), CHUNKS), np.int64)
+                symbols = np.empty((len(full), _SYMBOLS), np.uint8)
                 for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS)):
                     lowest = np.minimum.reduceat((together ^ flip) * factor, starts)
-                    symbol = ((lowest * _MIX) >> np.uint64(56)).astype(np.int64)
-                    chunks[:, i // CHUNK_SYMBOLS] |= symbol << (8 * (i % CHUNK_SYMBOLS))
-                filled = np.empty(len(batch), object)
-                filled[full] = list(chunks)
-                out["chunks"] = filled
+                    symbols[:, i] = ((lowest * _MIX) >> np.uint64(56)).astype(np.uint8)
+                coarse, fine = np.split(symbols, [CHUNKS * CHUNK_SYMBOLS], axis=1)
+                coarse = coarse.reshape(len(full), CHUNKS, CHUNK_SYMBOLS).astype(np.int64) << (8 * np.arange(CHUNK_SYMBOLS))
+                for name, longs in (("chunks", coarse.sum(axis=2)), ("fine", np.packbits(fine & 1, axis=1).view(np.int64))):
+                    filled = np.empty(len(batch), object)
+                    filled[full] = list(longs)
+                    out[name] = filled
             yield out
 
     return sketch
@@ -137,17 +144,31 @@ def _chunk_columns() -> list[Column]:
 
 
 def _renamed(sizes: DataFrame) -> DataFrame:
-    return sizes.toDF("other", "other_shingles", *[f"d{i}" for i in range(CHUNKS)])
+    return sizes.toDF("other", "other_shingles", *[f"d{i}" for i in range(CHUNKS)], "other_fine")
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bytes two longs differ."""
+    bits = a.bitwiseXOR(b)
+    for shift in (4, 2, 1):  # the lowest bit of each byte becomes "this byte differs"
+        bits = bits.bitwiseOR(F.shiftright(bits, shift))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+
+def _is_finely_close(min_percent: int) -> Column:
+    n, differ = 64 * FINE_LONGS, (1 - min_percent / 100) / 2
+    most = n * differ + FINE_SPREADS * (n * differ * (1 - differ)) ** 0.5
+    distance = F.lit(0)
+    for i in range(FINE_LONGS):
+        distance = distance + F.bit_count(F.get("fine", F.lit(i)).bitwiseXOR(F.get("other_fine", F.lit(i))))
+    return distance <= most
 
 
 def _is_close(min_percent: int) -> Column:
     """Whether two signatures are within the distance, and the sizes of the sets allow a link."""
     distance = F.lit(0)
     for i in range(CHUNKS):
-        bits = F.col(f"c{i}").bitwiseXOR(F.col(f"d{i}"))
-        for shift in (4, 2, 1):  # the lowest bit of each byte becomes "this byte differs"
-            bits = bits.bitwiseOR(F.shiftright(bits, shift))
-        distance = distance + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101)))
+        distance = distance + _differing(F.col(f"c{i}"), F.col(f"d{i}"))
     sizes = F.col("n_shingles"), F.col("other_shingles")
     return (100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)) & (distance <= MAX_DISTANCE)
 
@@ -164,11 +185,12 @@ def _across_components(members: DataFrame, components: DataFrame, sizes: DataFra
     main = counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     open_keys = placed.join(main.filter("parts > 1").select("key", "main"), "key").join(sizes, "node")
     outside = open_keys.filter("component != main").drop("main")
-    rest = open_keys.select("key", "component", "main", "node", "n_shingles", *[f"c{i}" for i in range(CHUNKS)]).toDF(
-        "key", "other_component", "main", "other", "other_shingles", *[f"d{i}" for i in range(CHUNKS)])
+    rest = open_keys.select("key", "component", "main", "node", "n_shingles", *[f"c{i}" for i in range(CHUNKS)], "fine").toDF(
+        "key", "other_component", "main", "other", "other_shingles", *[f"d{i}" for i in range(CHUNKS)], "other_fine")
     # Two nodes that are both outside the main component meet once, in the order of their ids.
     once = (F.col("other_component") == F.col("main")) | (F.col("node") > F.col("other"))
-    pairs = outside.join(rest, "key").filter((F.col("component") != F.col("other_component")) & once & _is_close(min_percent))
+    pairs = outside.join(rest, "key").filter(
+        (F.col("component") != F.col("other_component")) & once & _is_finely_close(min_percent))
     return written(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct(), "pairs")
 
 
