@@ -74,9 +74,9 @@ def _quotas(counts: DataFrame, weights: DataFrame, block_rows: int, cycle: int)
     given = weights.select(F.coalesce("source", F.lit("")).alias("source"), "weight")
     given = given.groupBy("source").agg(F.max(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight"))
     share = blocks.join(given, "source", "left").select("source", "blocks", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    total = share.agg(F.sum("weight").alias("total"))
+    share = share.withColumn("total", F.sum("weight").over(Window.partitionBy()))  # one row per source
     quota = F.greatest(F.lit(1), F.coalesce(F.round(F.try_divide("weight", "total") * cycle), F.lit(0))).cast("long")
-    each = share.crossJoin(F.broadcast(total)).select(F.struct("source", quota.alias("quota"), "blocks").alias("s"))
+    each = share.select(F.struct("source", quota.alias("quota"), "blocks").alias("s"))
     return each.agg(F.array_sort(F.collect_list("s")).alias("sources"))
 
 
