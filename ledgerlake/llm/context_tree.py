@@ -32,6 +32,7 @@ from ledgerlake.session import written
 
 DEPTH = 5
 CELLS = 1 << 22
+BLOCK_CELLS = 1 << 14  # packed into one row on their way to the driver
 CHUNK_BYTES = 4_000_000  # of text turned into arrays at once
 END_TOKEN = 0  # stands for the end of a text among the word hashes
 _PAD = bytes(DEPTH)
@@ -152,12 +153,23 @@ def fit(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     entries = grams.withColumn("last", F.shiftright("item", 8 * DEPTH)).groupBy("last").applyInPandas(subtree, "place long, value float, n long")
     cells = entries.groupBy(F.col("place").bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")).agg(
         F.max(F.struct("n", "place", "value")).alias("top"))
-    table = cells.select("cell", F.shiftright("top.place", 32).cast("int").alias("check"), "top.value").toPandas()  # CELLS rows at most
+    table = cells.select(F.floor(F.col("cell") / BLOCK_CELLS).alias("block"), "cell",
+                         F.shiftright("top.place", 32).cast("int").alias("check"), "top.value")
     checks, values = np.zeros(CELLS, np.int32), np.full(CELLS, np.nan, np.float32)
-    checks[table["cell"]], values[table["cell"]] = table["check"], table["value"]
+    for row in table.groupBy("block").applyInPandas(_pack, "block long, checks binary, values binary").collect():  # 8 bytes a cell
+        cells_here = slice(row["block"] * BLOCK_CELLS, (row["block"] + 1) * BLOCK_CELLS)
+        checks[cells_here], values[cells_here] = np.frombuffer(row["checks"], np.int32), np.frombuffer(row["values"], np.float32)
     return single, checks, values
 
 
+def _pack(block: pd.DataFrame) -> pd.DataFrame:
+    """One row with all cells of a block of the table, the empty ones included."""
+    checks, values = np.zeros(BLOCK_CELLS, np.int32), np.full(BLOCK_CELLS, np.nan, np.float32)
+    at = block["cell"].to_numpy() % BLOCK_CELLS
+    checks[at], values[at] = block["check"], block["value"]
+    return pd.DataFrame({"block": block["block"].iloc[:1], "checks": [checks.tobytes()], "values": [values.tobytes()]})
+
+
 def _place(keys: np.ndarray, kind: int) -> np.ndarray:
     mixed = (keys * np.uint64(32) + np.uint64(kind)) * _MIX
     mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
