@@ -9,7 +9,7 @@ from ledgerlake.schemas import MAX_UINT32
 
 # An id is 1 to 10 ASCII digits; anything else (signs, spaces, decimals,
 # exponents, other digit scripts) is not an id.
-ID_TEXT_PATTERN = r"^[0-9]{1,10}$"
+ID_TEXT_PATTERN = r"^[0-9]{1,10}\z"
 
 
 def uint32_id(text: Column) -> Column:

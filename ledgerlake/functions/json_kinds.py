@@ -28,7 +28,20 @@ def parse_fields(value: Column, names: Sequence[str]) -> Column:
     null struct.  Fields not in ``names`` are ignored.
     """
     schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + f", {CORRUPT}: string>"
-    return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(value, schema, {
+        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def is_whole(value: Column) -> Column:
+    """True when nothing but blanks follows the JSON object at the start of the text.
+
+    The parser stops after the first object.  A text whose only closing brace ends it
+    has no room for more; any other must still be valid as one field of a larger object.
+    """
+    around = F.json_object_keys(F.concat(F.lit('{"text":'), value, F.lit(',"end":0}')))
+    simple = value.rlike(r"^[^}]*\}\s*\z")
+    return simple | F.coalesce(around == F.array(F.lit("text"), F.lit("end")), F.lit(False))
 
 
 def is_object(parsed: Column) -> Column:
@@ -41,34 +54,12 @@ def field_type(parsed: Column, name: str) -> Column:
     return F.schema_of_variant(parsed[name])
 
 
-def is_absent(parsed: Column, name: str) -> Column:
-    """True when the field is missing or JSON null."""
-    t = field_type(parsed, name)
-    return t.isNull() | (t == F.lit("VOID"))
-
-
-def has_kind(parsed: Column, name: str, kind: str) -> Column:
-    """True when the field is absent or holds a value of the declared kind."""
-    t = field_type(parsed, name)
-    is_num = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    if kind == INTEGER:
-        ok = t == F.lit("BIGINT")
-    elif kind == NUMBER:
-        ok = is_num
-    elif kind == TEXT:
-        ok = t == F.lit("STRING")
-    elif kind == NUMBER_OR_TEXT:
-        ok = is_num | (t == F.lit("STRING"))
-    else:
-        raise ValueError(f"unknown kind {kind}")
-    return t.isNull() | (t == F.lit("VOID")) | ok
-
-
 def get(parsed: Column, name: str, spark_type: str) -> Column:
     """A field of a known kind cast to a Spark type; null when absent."""
     return F.variant_get(parsed[name], "$", spark_type)
 
 
-def as_text(parsed: Column, name: str) -> Column:
-    """A field as text: a string as is, a number by its digits."""
-    return F.variant_get(parsed[name], "$", "string")
+def as_text(parsed: Column, name: str, value: Column) -> Column:
+    """A field as text: a string as is, a number by the digits that the message ``value`` writes."""
+    plain = F.coalesce(field_type(parsed, name), F.lit("VOID")).isin("BIGINT", "STRING", "VOID")
+    return F.when(plain, get(parsed, name, "string")).otherwise(F.from_json(value, f"`{name}` string")[name])

@@ -11,20 +11,25 @@ from ledgerlake.schemas import SLOT_MINUTES
 # must match, and the Spark datetime pattern that reads it.  Parsing is strict,
 # so an impossible date such as 31.02.2026 or month 13 gives null.
 CANCEL_TIME_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-    (r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$", "dd.MM.yyyy HH:mm"),
-    (r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$", "yyyy/MM/dd HH:mm"),
-    (r"^\d{4} [A-Za-z]{3} \d{2} \d{2}:\d{2}$", "yyyy MMM dd HH:mm"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+    (r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z", "dd.MM.yyyy HH:mm"),
+    (r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}\z", "yyyy/MM/dd HH:mm"),
+    (r"^\d{4} [A-Za-z]{3} \d{2} \d{2}:\d{2}\z", "yyyy MMM dd HH:mm"),
 ]
 # Epoch seconds written as 1 to 10 digits.
-EPOCH_DIGITS_PATTERN = r"^\d{1,10}$"
+EPOCH_DIGITS_PATTERN = r"^\d{1,10}\z"
+
+
+# Epoch seconds of the years 1 to 9999, which a timestamp can hold.
+EPOCH_RANGE = (-62135596800, 253402300799)
 
 
 def epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds to a UTC timestamp; null reads as the epoch itself."""
-    return F.timestamp_seconds(F.coalesce(seconds.cast("long"), F.lit(0).cast("long")))
+    """Epoch seconds to a UTC timestamp; null, or a time outside ``EPOCH_RANGE``, reads as the epoch itself."""
+    known = F.when(seconds.between(*EPOCH_RANGE), seconds.cast("long"))
+    return F.timestamp_seconds(F.coalesce(known, F.lit(0).cast("long")))
 
 
 def parse_cancel_time(text: Column) -> Column:

@@ -13,7 +13,7 @@ from ledgerlake.functions.ids import test_flag
 from ledgerlake.operators.latest import latest_by_key
 
 # Promo expiry dates are exactly YYYY-MM-DD.
-EXPIRY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+EXPIRY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def users(user_rows: DataFrame) -> DataFrame:

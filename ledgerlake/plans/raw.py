@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import json_kinds as J
 from ledgerlake.functions.ids import uint32_id
-from ledgerlake.functions.times import epoch_seconds, parse_cancel_time, slot_arrival
+from ledgerlake.functions.times import EPOCH_RANGE, epoch_seconds, parse_cancel_time, slot_arrival
 from ledgerlake.schemas import (
     CANCELLATION_COLUMNS,
     RATE_COLUMNS,
@@ -46,11 +46,11 @@ RATE_FIELDS = {
     "rate_tgrk_punk": J.NUMBER,
     "rate_tgrk_rub": J.NUMBER,
 }
-# Fields stored as 32-bit ints: an integer outside that range is the wrong kind.
-INT32_FIELDS = ("amount", "refund_amount")
+# Fields stored as 32-bit ints or as times: an integer outside their range is the wrong kind.
+INT32_RANGE = (-2147483648, 2147483647)
+FIELD_RANGES = {"amount": INT32_RANGE, "refund_amount": INT32_RANGE, "created_at": EPOCH_RANGE, "timestamp": EPOCH_RANGE}
 # Every declared field of the three kinds, plus the kind tag itself.
 MESSAGE_FIELDS = ["_source", *TRANSACTION_FIELDS, *CANCELLATION_FIELDS, *RATE_FIELDS]
-INT32_RANGE = (-2147483648, 2147483647)
 
 CLASSIFIED_FIELDS = ("publish_time", "value", "kind", "reject_reason", "routed_to", "cancel_text")
 
@@ -59,6 +59,7 @@ ROUTE_CANCELLATIONS = "cancellations"
 ROUTE_RATES = "rates"
 ROUTE_REJECTS = "rejects"
 ROUTE_DROPPED = "dropped"
+CANCELLATION_FILE = "cancellation_file"  # origin of rows rejected from files
 
 
 def _text(c: Column) -> Column:
@@ -113,9 +114,9 @@ def _kinds_ok(fields: dict[str, str]) -> Column:
     ok = F.lit(True)
     for name, kind in fields.items():
         kind_ok = _type_ok(F.col(f"_t_{name}"), kind)
-        if name in INT32_FIELDS:
+        if name in FIELD_RANGES:
             wide = F.when(F.col(f"_t_{name}") == F.lit("BIGINT"), J.get(F.col("_v"), name, "long"))
-            kind_ok = kind_ok & (wide.isNull() | wide.between(*INT32_RANGE))
+            kind_ok = kind_ok & (wide.isNull() | wide.between(*FIELD_RANGES[name]))
         ok = ok & kind_ok
     return ok
 
@@ -157,7 +158,7 @@ def route_rows(messages: DataFrame) -> DataFrame:
     v = F.col("_v")
     parsed = messages.select(*base, J.parse_fields(F.col("value"), MESSAGE_FIELDS).alias("_v"))
     typed = parsed.select(
-        *base, "_v", J.is_object(v).alias("_obj"),
+        *base, "_v", (J.is_object(v) & J.is_whole(F.col("value"))).alias("_obj"),
         *[J.field_type(v, name).alias(f"_t_{name}") for name in MESSAGE_FIELDS],
     )
     source_ok = _type_ok(F.col("_t__source"), J.TEXT)
@@ -228,12 +229,12 @@ def topic_transactions(classified: DataFrame, loaded_at: Column | None = None,
     clock = loaded_at if loaded_at is not None else F.col("publish_time")
     return _routed(classified, ROUTE_TRANSACTIONS).select(
         J.get(v, "transaction_id", "long").alias("transaction_id"),
-        uint32_id(J.as_text(v, "user_id")).alias("user_id"),
+        uint32_id(J.as_text(v, "user_id", F.col("value"))).alias("user_id"),
         _text(J.get(v, "user_uuid", "string")).alias("user_uuid"),
         F.coalesce(J.get(v, "amount", "int"), F.lit(0)).alias("amount"),
         _text(J.get(v, "currency", "string")).alias("currency"),
         _text(J.get(v, "transaction_type", "string")).alias("transaction_type"),
-        uint32_id(J.as_text(v, "promo_code_id")).alias("promo_code_id"),
+        uint32_id(J.as_text(v, "promo_code_id", F.col("value"))).alias("promo_code_id"),
         _text(J.get(v, "status", "string")).alias("status"),
         created.alias("created_at"),
         F.concat(F.lit("stream_"), F.date_format(created, "yyyy-MM-dd")).alias("_batch_id"),
@@ -247,7 +248,7 @@ def topic_id_texts(classified: DataFrame) -> DataFrame:
     """User and promo id values of transaction messages written as text (numbers by their digits)."""
     v = F.col("_v")
     return _routed(classified, ROUTE_TRANSACTIONS).select(
-        J.as_text(v, "user_id").alias("user_id"), J.as_text(v, "promo_code_id").alias("promo_code_id"))
+        *[J.as_text(v, name, F.col("value")).alias(name) for name in ("user_id", "promo_code_id")])
 
 
 def topic_cancellations(classified: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -325,7 +326,7 @@ def file_cancellations_parsed(rows: DataFrame, loaded_at: Column | None = None)
 def file_cancellation_rejects(parsed: DataFrame) -> DataFrame:
     """File rows whose cancellation time is missing, empty or unreadable."""
     return parsed.filter(F.col("cancelled_at").isNull()).select(
-        F.lit("cancellation_file").alias("origin"),
+        F.lit(CANCELLATION_FILE).alias("origin"),
         F.lit(None).cast("int").alias("partition_id"),
         F.lit(None).cast("long").alias("offset_no"),
         F.col("file_day"),

@@ -112,14 +112,20 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self._without_storage(self.read("raw/rejects", _with_load(S.REJECTS)), S.REJECT_COLUMNS)
 
+    def dimension(self, table: str, schema: T.StructType) -> DataFrame:
+        """A dimension's rows once its load is committed; none before, even if a broken load left files."""
+        if self.committed(table).isEmpty():
+            return self.spark.createDataFrame([], schema)
+        return self.read_files(table, schema)
+
     def users(self) -> DataFrame:
-        return self.read("dim/users", S.USERS)
+        return self.dimension("dim/users", S.USERS)
 
     def test_users(self) -> DataFrame:
-        return self.read("dim/test_users", S.TEST_USERS)
+        return self.dimension("dim/test_users", S.TEST_USERS)
 
     def promo_codes(self) -> DataFrame:
-        return self.read("dim/promo_codes", S.PROMO_CODES)
+        return self.dimension("dim/promo_codes", S.PROMO_CODES)
 
     def clean_versions(self) -> DataFrame:
         return self._without_storage(self.read("clean/versions", _with_storage(_clean_schema())), S.CLEAN_COLUMNS)
@@ -171,10 +177,15 @@ class Warehouse:
             self.commit(table, [load_id])
 
     def load_once(self, df: DataFrame, table: str) -> bool:
-        """Write a dimension only while it holds no rows; returns whether it was written."""
-        if not self.read_files(table, df.schema).isEmpty():
+        """Write a dimension only while it holds no rows; returns whether it was written.
+
+        A load that broke off has no commit, so the next one replaces what it left.
+        """
+        if not self.committed(table).isEmpty():
             return False
         df.write.mode("overwrite").parquet(self.path(table))
+        if not self.read_files(table, df.schema).isEmpty():
+            self.commit(table, [new_load_id("files")])
         return True
 
     def write_report(self, df: DataFrame, name: str) -> str:
@@ -330,7 +341,7 @@ def _present_dates(wh: Warehouse, table: str, schema: T.StructType) -> DataFrame
 def cancellations_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | None = None) -> None:
     """Load daily cancellation files, skipping days present in raw (any source), quarantining bad times.
 
-    Rejected rows are written whether or not their day is skipped.
+    A day's rejected rows are written once, whether or not the day is skipped.
     """
     load_id = new_load_id("files")
     parsed = R.file_cancellations_parsed(rows, loaded_at)
@@ -338,7 +349,10 @@ def cancellations_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | Non
     accepted = R.without_streamed_days(parsed.filter(F.col("cancelled_at").isNotNull()), present)
     out = accepted.select(*S.CANCELLATION_COLUMNS).withColumn(MONTH, month_of(F.col("cancelled_at"))).withColumn(
         LOAD_ID, F.lit(load_id))
-    rejects = R.file_cancellation_rejects(parsed).withColumn(LOAD_ID, F.lit(load_id))
+    known = wh.rejects().filter(F.col("origin") == R.CANCELLATION_FILE).select(F.col("file_day").alias("known_day")).distinct()
+    rejects = R.file_cancellation_rejects(parsed)
+    rejects = rejects.join(F.broadcast(known), F.col("file_day").eqNullSafe(F.col("known_day")), "left_anti").withColumn(
+        LOAD_ID, F.lit(load_id))
     wh.append(rejects, "raw/rejects", [LOAD_ID], load_id)
     wh.append(out, "raw/cancellations", [MONTH, LOAD_ID], load_id)
 

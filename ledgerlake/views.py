@@ -443,8 +443,8 @@ def stream_publish_lag(spark: SparkSession, folder: str) -> DataFrame:
 def stream_replay_filter(spark: SparkSession, folder: str) -> DataFrame:
     root = _live_root(spark, "replay-filter")
     out = LV.result_of(root, "replays")
-    LV.run_append(LV.replay_filter(_topic_stream(spark, folder)), out, LV.checkpoint_of(root, "replays"))
-    return spark.read.schema(LV.REPLAY).parquet(out)
+    LV.run_summaries(_topic_stream(spark, folder), LV.text_days, out, LV.checkpoint_of(root, "replays"))
+    return LV.without_replays(LV.written_rows(spark, out, LV.REPLAY_DAYS))
 
 
 # --- SQL access ---------------------------------------------------------------------------------

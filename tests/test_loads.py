@@ -113,13 +113,23 @@ def test_dimension_loads_only_once(spark, sf0001):
     assert _rows(wh.users()) == first
 
 
+def test_half_written_dimension_is_loaded_again(spark, sf0001):
+    feeds = read_tables(spark, sf0001)
+    wh = _warehouse(spark, "half-dimension")
+    W.D.users(feeds.user_directory).limit(5).write.parquet(wh.path("dim/users"))  # files, but no commit
+    assert wh.users().isEmpty()
+    assert W.users_load(wh, feeds.user_directory)
+    assert wh.users().count() == W.D.users(feeds.user_directory).count()
+
+
 def test_streamed_day_suppresses_file(spark, sf001):
     feeds = read_tables(spark, sf001)
     wh = _warehouse(spark, "suppress")
     W.cancellations_ingest(wh, feeds.daily_cancellations)
-    n = wh.raw_cancellations().count()
+    n, rejects = wh.raw_cancellations().count(), wh.rejects().count()
     W.cancellations_ingest(wh, feeds.daily_cancellations)
     assert wh.raw_cancellations().count() == n
+    assert wh.rejects().count() == rejects > 0
     W.rates_ingest(wh, feeds.daily_rates)
     m = wh.raw_rates().count()
     W.rates_ingest(wh, feeds.daily_rates)
