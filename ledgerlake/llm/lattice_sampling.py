@@ -16,6 +16,7 @@ samples wherever and however often it runs.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ UNIT_CHARS = 64  # longer runs without a space are cut, and no piece lies across
 CHUNK_CHARS = 1_500_000  # characters whose lattices are held at once
 _UNIT = re.compile(r" +[^ ]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_BUCKET_BITS = 18
 
 
 class Pieces:
@@ -62,9 +64,12 @@ class Pieces:
         self.unknown = -math.log(2 + n) if ranks else scores.min() - 10  # of each byte of a character without a piece
         prefixes = {text[:k] for text in found for k in range(1, len(text))} - found.keys()
         entries = {self._hash(text): found.get(text, (-1, 0.0)) for text in [*found, *prefixes]}
-        self.keys = np.array(sorted(entries), np.uint64)
-        self.ids = np.array([entries[int(k)][0] for k in self.keys], np.int64)
-        self.logs = np.array([entries[int(k)][1] for k in self.keys])
+        entries.setdefault(2**64 - 1, (-1, 0.0))  # a last key, which no search goes beyond
+        keys = sorted(entries)
+        self.keys = np.array(keys, np.uint64)
+        self.ids = np.array([entries[k][0] for k in keys], np.int32)
+        self.logs = np.array([entries[k][1] for k in keys])
+        self.buckets = np.searchsorted(self.keys, np.arange(1 << _BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS))
         self.longest = max(map(len, found))
 
     @staticmethod
@@ -75,6 +80,15 @@ class Pieces:
             value ^= value >> 31
         return value
 
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash is among the keys, or would be."""
+        place = self.buckets[hashes >> np.uint64(64 - _BUCKET_BITS)]
+        behind = np.flatnonzero(self.keys[place] < hashes)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.keys[place[behind]] < hashes[behind]]
+        return place
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join(self.bytes_of[i] for i in ids).decode("utf-8", "replace")[1:]
@@ -86,27 +100,29 @@ class Lattice:
     def __init__(self, units: list[str], pieces: Pieces) -> None:
         chars = np.frombuffer("".join(units).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
-        unit = np.repeat(np.arange(len(units)), lengths)
-        ends = np.cumsum(lengths)[unit]
+        unit = np.repeat(np.arange(len(units), dtype=np.int32), lengths)
+        ends = np.cumsum(lengths, dtype=np.int32)[unit]
         starts, tails, ids, logs = [], [], [], []
-        at, value, single = np.arange(len(chars)), np.zeros(len(chars), np.uint64), np.zeros(len(chars), bool)
+        at, value, single = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.uint64), np.zeros(len(chars), bool)
         for size in range(1, pieces.longest + 1):
             fits = at + size <= ends[at]
             at, value = at[fits], value[fits]
             value = (value + chars[at + size - 1] + np.uint64(1)) * _BASE
             value ^= value >> np.uint64(31)
-            place = np.minimum(np.searchsorted(pieces.keys, value), len(pieces.keys) - 1)
+            place = pieces.places(value)
             known = pieces.keys[place] == value
             at, value, place = at[known], value[known], place[known]
-            whole = pieces.ids[place] >= 0
+            piece = pieces.ids[place]
+            whole = np.flatnonzero(piece >= 0)
+            start = at[whole]
             if size == 1:
-                single[at[whole]] = True
-            starts.append(at[whole]), tails.append(at[whole] + size), ids.append(pieces.ids[place[whole]]), logs.append(pieces.logs[place[whole]])
+                single[start] = True
+            starts.append(start), tails.append(start + size), ids.append(piece[whole]), logs.append(pieces.logs[place[whole]])
             if not len(at):
                 break
-        odd = np.flatnonzero(~single)  # characters without a piece of their own: spelled in bytes
+        odd = np.flatnonzero(~single).astype(np.int32)  # characters without a piece of their own: spelled in bytes
         width = 1 + (chars[odd] > 0x7F).astype(np.int64) + (chars[odd] > 0x7FF) + (chars[odd] > 0xFFFF)
-        starts.append(odd), tails.append(odd + 1), ids.append(-1 - chars[odd].astype(np.int64)), logs.append(width * pieces.unknown)
+        starts.append(odd), tails.append(odd + 1), ids.append(-1 - chars[odd].astype(np.int32)), logs.append(width * pieces.unknown)
 
         start, tail = np.concatenate(starts), np.concatenate(tails)
         order = np.argsort(tail, kind="stable")
@@ -117,10 +133,10 @@ class Lattice:
         self.unit_start = np.cumsum(lengths + 1) - lengths - 1
         self.unit_end = self.unit_start + lengths
         nodes = len(chars) + len(units)
-        self.first = np.searchsorted(self.end, np.arange(nodes + 1))
+        self.first = np.r_[0, np.cumsum(np.bincount(self.end, minlength=nodes))].astype(np.int32)
         reach = np.full(nodes, -np.inf)
         reach[self.unit_start] = 0
-        depth = self.end - self.unit_start[owner]
+        depth = (self.end - self.unit_start[owner]).astype(np.uint8)  # at most UNIT_CHARS; small numbers sort fast
         by_depth = np.argsort(depth, kind="stable")
         for edges in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
             if len(edges):
@@ -131,6 +147,10 @@ class Lattice:
         self.chance = np.exp(self.log)
         running = np.cumsum(self.chance)
         self.upto = running - (running - self.chance)[self.first[self.end]]
+        #: Log of the chance of the other edges with its end; minus infinity where there are none.
+        alone = np.diff(self.first)[self.end] == 1
+        with np.errstate(divide="ignore"):
+            self.others = np.log(np.where(alone, 0, np.maximum(0, 1 - self.chance)))
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random ways back from ``nodes`` to their units' starts: the index of the node that each edge serves, and the edges.
@@ -166,11 +186,15 @@ def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) / (1 << 53) + 2.0**-54
 
 
-def _gumbel(mass: np.ndarray, below: float, seed: int, step: int) -> np.ndarray:
-    """The largest perturbed value in regions of the given log mass, all known to lie below a value."""
+def _gumbel(mass: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """The largest perturbed value in regions of the given log mass."""
     chance = uniform(np.uint64(seed) + np.arange(len(mass), dtype=np.uint64) * np.uint64(1 << 20), step)
-    with np.errstate(divide="ignore"):
-        return -np.logaddexp(-below, np.log(-np.log(chance)) - mass)
+    return mass - np.log(-np.log(chance))
+
+
+def _below(value: float, limit: float) -> float:
+    """A region's perturbed value, given that it lies below a limit; larger ones stay larger."""
+    return -float(np.logaddexp(-limit, -value))
 
 
 def search(lattice: Lattice, ends: np.ndarray, k: int, seed: int):
@@ -183,27 +207,26 @@ def search(lattice: Lattice, ends: np.ndarray, k: int, seed: int):
     the best value that was left out.
     """
     walker, edge = yield ends, _seeds(seed, len(ends))
-    best = float(_gumbel(np.zeros(1), np.inf, seed, 1)[0])
+    best = float(_gumbel(np.zeros(1), seed, 1)[0])
     found, regions = [], []  # a region: best value, path, step of the split, edges excluded there
     split, excluded = -1, set()
     while True:
         logs = np.cumsum(lattice.log[edge]) if len(edge) else np.zeros(1)
         found.append((walker, edge, float(logs[-1]), best))
         if len(edge):
-            before = np.r_[0.0, logs[:-1]]
-            with np.errstate(divide="ignore"):
-                mass = before + np.log(np.maximum(0, _others(lattice, edge)))
+            before = logs - lattice.log[edge]
+            mass = before + lattice.others[edge]
             if split >= 0:
                 excluded = excluded | {int(edge[split])}
                 rest = _left(lattice, edge[split], excluded)
                 mass[:split] = -np.inf
                 mass[split] = before[split] + (math.log(rest) if rest > 0 else -math.inf)
-            values = _gumbel(mass, best, seed, 2 * len(found))
+            values = _gumbel(mass, seed, 2 * len(found))
             # Only the best regions of a path can ever be taken.
             top = np.argpartition(-values, k)[: k + 1] if len(values) > k + 1 else range(len(values))
             for step in top:
                 if mass[step] > -np.inf:
-                    regions.append((float(values[step]), (walker, edge), int(step), excluded if step == split else {int(edge[step])}))
+                    regions.append((_below(values[step], best), (walker, edge), int(step), excluded if step == split else {int(edge[step])}))
         if not regions or len(found) == k:
             break
         region = max(regions, key=lambda r: r[0])
@@ -224,12 +247,6 @@ def _seeds(seed: int, n: int) -> np.ndarray:
     return np.uint64(seed) + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(1 << 20)
 
 
-def _others(lattice: Lattice, edge: np.ndarray) -> np.ndarray:
-    """Chance of taking another edge at each step; exactly zero where there is none."""
-    node = lattice.end[edge]
-    return np.where(lattice.first[node + 1] - lattice.first[node] > 1, 1 - lattice.chance[edge], 0)
-
-
 def _left(lattice: Lattice, edge: int, excluded: set[int]) -> float:
     node = lattice.end[edge]
     return float(sum(lattice.chance[e] for e in range(lattice.first[node], lattice.first[node + 1]) if e not in excluded))
@@ -266,7 +283,7 @@ def _tokens(lattice: Lattice, pieces: Pieces, walker: np.ndarray, edge: np.ndarr
 def units_of(text: str) -> list[str]:
     """The parts of a text that are cut into pieces independently; the text gets a space in front, as in training."""
     found = _UNIT.findall(" " + text) if text else []
-    if any(len(unit) > UNIT_CHARS for unit in found):
+    if max(map(len, found), default=0) > UNIT_CHARS:
         found = [unit[i : i + UNIT_CHARS] for unit in found for i in range(0, len(unit), UNIT_CHARS)]
     return found
 
@@ -279,6 +296,12 @@ class _Index(dict):
         return number
 
 
+@functools.lru_cache(maxsize=1)
+def _pieces(model: bytes) -> Pieces:
+    """The vocabulary, built once in each Python worker."""
+    return Pieces(model)
+
+
 def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) -> list[list[tuple[np.ndarray, float, float, float]]]:
     """For each text, up to ``k`` samples as ``ids, log probability, perturbed value, inclusion``."""
     index = _Index()
@@ -315,7 +338,7 @@ def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(proto)
+        pieces = _pieces(proto)
         for batch in batches:
             size = batch["text"].str.len().cumsum() // CHUNK_CHARS
             for _, chunk in batch.groupby(size):
