@@ -148,11 +148,22 @@ def _renamed(sizes: DataFrame) -> DataFrame:
 
 
 def _differing(a: Column, b: Column) -> Column:
-    """In how many bytes two longs differ."""
+    """A long whose lowest bit of each byte is set where that byte differs between two longs."""
     bits = a.bitwiseXOR(b)
-    for shift in (4, 2, 1):  # the lowest bit of each byte becomes "this byte differs"
+    for shift in (4, 2, 1):
         bits = bits.bitwiseOR(F.shiftright(bits, shift))
-    return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return bits.bitwiseAND(F.lit(0x0101010101010101))
+
+
+def _is_first_shared_key() -> Column:
+    """Whether ``key`` is the first of all keys that two signatures share, so that a pair is made once."""
+    numbers = []
+    for i in range(CHUNKS):
+        differing = _differing(F.col(f"c{i}"), F.col(f"d{i}"))
+        # One differing byte p is the number 256 ** p; one less has 8 * p bits.
+        wrong = F.when(differing == 0, 0).otherwise(F.shiftright(F.bit_count(differing - 1), 3))
+        numbers.append(F.when(F.bit_count(differing) <= 1, wrong + i * CHUNK_SYMBOLS))
+    return F.shiftright("key", 8 * CHUNK_SYMBOLS) == F.coalesce(*numbers)
 
 
 def _is_finely_close(min_percent: int) -> Column:
@@ -168,7 +179,7 @@ def _is_close(min_percent: int) -> Column:
     """Whether two signatures are within the distance, and the sizes of the sets allow a link."""
     distance = F.lit(0)
     for i in range(CHUNKS):
-        distance = distance + _differing(F.col(f"c{i}"), F.col(f"d{i}"))
+        distance = distance + F.bit_count(_differing(F.col(f"c{i}"), F.col(f"d{i}")))
     sizes = F.col("n_shingles"), F.col("other_shingles")
     return (100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)) & (distance <= MAX_DISTANCE)
 
@@ -190,8 +201,8 @@ def _across_components(members: DataFrame, components: DataFrame, sizes: DataFra
     # Two nodes that are both outside the main component meet once, in the order of their ids.
     once = (F.col("other_component") == F.col("main")) | (F.col("node") > F.col("other"))
     pairs = outside.join(rest, "key").filter(
-        (F.col("component") != F.col("other_component")) & once & _is_finely_close(min_percent))
-    return written(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct(), "pairs")
+        (F.col("component") != F.col("other_component")) & once & _is_finely_close(min_percent) & _is_first_shared_key())
+    return written(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")), "pairs")
 
 
 def _confirmed(source: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
