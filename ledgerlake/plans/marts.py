@@ -96,9 +96,12 @@ def _ordered_sum(terms):
     )
 
 
-def revenue_daily(clean: DataFrame, rates: DataFrame) -> DataFrame:
-    """Daily revenue in TGRK: purchases minus refunds at the day's closing rate, rounded once."""
-    per_currency = revenue_rows(clean).groupBy(_date(), "currency").agg(
+def revenue_daily(clean: DataFrame, rates: DataFrame, *also_by: str) -> DataFrame:
+    """Daily revenue in TGRK: purchases minus refunds at the day's closing rate, rounded once.
+
+    ``also_by`` names further columns to report by.
+    """
+    per_currency = revenue_rows(clean).groupBy(_date(), *also_by, "currency").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(signed_amount(F.col("transaction_type"), F.col("amount"))).alias("s"),
     )
@@ -107,10 +110,10 @@ def revenue_daily(clean: DataFrame, rates: DataFrame) -> DataFrame:
         "term",
         F.col("s").cast("double") * base_factor(F.col("currency"), F.col("rate_tgrk_punk"), F.col("rate_tgrk_rub")),
     )
-    return converted.groupBy("date").agg(
+    return converted.groupBy("date", *also_by).agg(
         F.sum("n").cast("long").alias("tx_count"),
         round_half_even(_ordered_sum(F.collect_list(F.struct("currency", "term"))), 2).alias("revenue_tgrk"),
-    ).orderBy("date")
+    ).orderBy("date", *also_by)
 
 
 def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: str | dt.date,

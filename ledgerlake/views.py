@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake import session as _session
 from ledgerlake.plans import clean as C
 from ledgerlake.plans import estimates as E
+from ledgerlake.plans import history as H
 from ledgerlake.plans import learned as L
 from ledgerlake.plans import marts as M
 from ledgerlake.plans import raw as R
@@ -292,6 +293,36 @@ def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return L.daily_volume_forecast(revenue_daily(spark, folder), history_from=HORIZON_START[:10])
 
 
+# --- changes over time -----------------------------------------------------------------------
+
+def transaction_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.transaction_change_history(ledger(spark, folder).valid_versions)
+
+
+def report_days_changed(spark: SparkSession, folder: str) -> DataFrame:
+    return H.report_days_changed(ledger(spark, folder).valid_versions)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return H.revenue_restatements(lg.valid_versions, lg.clean, lg.rates)
+
+
+def monthly_revenue_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return H.monthly_revenue_by_source(lg.valid_versions, lg.clean, lg.rates)
+
+
+def stream_batch_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return H.stream_batch_lag_daily(lg.file_transactions, lg.topic_transactions)
+
+
+def promo_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return H.promo_limit_breaches(lg.clean, lg.promo_codes)
+
+
 # --- jobs that write the warehouse -----------------------------------------------------------
 # Each run writes a new warehouse under the session's shared folder and
 # returns the table it wrote, read back.
