@@ -9,15 +9,16 @@ fitted on the given data and applied to it in the same job; none is stored.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import iso_weekday
+from ledgerlake.session import written
 
 SEED = 7
 
@@ -28,42 +29,44 @@ def _probability_of_one(col: str = "probability"):
 
 # --- fraud risk ------------------------------------------------------------------------------
 
-def fraud_labels(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Clean rows labelled 1 when some cancellation of them gives the reason fraud (any case or spacing)."""
-    fraud_ids = cancellations.filter(F.lower(F.trim("reason")) == "fraud").select(
-        F.col("original_transaction_id").alias("transaction_id")).distinct().withColumn("label", F.lit(1.0))
-    return clean.join(fraud_ids, "transaction_id", "left").withColumn(
-        "label", F.coalesce(F.col("label"), F.lit(0.0)))
+HISTORY_SHARE, TRAINING_SHARE = 0.35, 0.7
 
 
-def fraud_risk_scores(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
+def fraud_risk_scores(clean: DataFrame, fraud_cases: DataFrame) -> DataFrame:
     """Score every clean transaction with a learned chance of being cancelled as fraud.
 
-    A logistic regression is fitted on transaction features (amount, currency,
-    type, status, promo use, hour and weekday) and the user's clean volume,
-    with past fraud cancellations as labels, and applied to every clean row.
+    ``fraud_cases`` holds the transactions that the fraud desk cancelled.  Time is cut
+    in three: the first part gives each user's record, boosted trees are fitted on the
+    second, and the last (``held_out``) is scored only, which shows how the model does
+    on days that it has not seen.
     """
-    per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_tx"))
-    rows = fraud_labels(clean, cancellations).join(per_user, "user_id").select(
+    labels = fraud_cases.select(F.col("original_transaction_id").alias("transaction_id")).dropna().distinct()
+    rows = clean.join(labels.withColumn("label", F.lit(1.0)), "transaction_id", "left").fillna(0.0, ["label"])
+    rows = written(rows.withColumn("at", F.unix_seconds("created_at")), "fraud-rows")
+    known, seen = rows.agg(F.percentile_approx("at", [HISTORY_SHARE, TRAINING_SHARE])).first()[0] or (0, 0)
+    records = rows.filter(F.col("at") <= known).groupBy("user_id").agg(
+        F.count("*").alias("user_tx"), F.sum("label").alias("user_fraud"))
+    rows = rows.join(records, "user_id", "left").fillna(0, ["user_tx", "user_fraud"]).select(
         "transaction_id", "user_id", "currency", "transaction_type", "status", "label",
+        (F.col("at") > seen).alias("held_out"), (F.col("at") > known).alias("after_record"),
         F.log1p(F.abs(F.col("amount").cast("double"))).alias("log_amount"),
         (F.col("amount") < 0).cast("double").alias("negative"),
         F.col("promo_code_id").isNotNull().cast("double").alias("has_promo"),
         F.hour("created_at").cast("double").alias("hour"),
-        (iso_weekday(F.col("created_at")) >= 6).cast("double").alias("weekend"),
-        F.log1p(F.col("user_tx").cast("double")).alias("log_user_tx"),
+        iso_weekday(F.col("created_at")).cast("double").alias("weekday"),
+        F.log1p("user_tx").alias("log_user_tx"),
+        (F.col("user_fraud") / (F.col("user_tx") + 10)).alias("user_fraud_share"),
     )
-    cats = ["currency", "transaction_type", "status"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats]))
-    stages.append(VectorAssembler(
-        inputCols=["log_amount", "negative", "has_promo", "hour", "weekend", "log_user_tx"]
-        + [f"{c}_oh" for c in cats],
-        outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(rows)
+    kinds = ["currency", "transaction_type", "status"]
+    numbered = [f"{c}_number" for c in kinds]
+    measures = ["log_amount", "negative", "has_promo", "hour", "weekday", "log_user_tx", "user_fraud_share"]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=kinds, outputCols=numbered, handleInvalid="keep"),
+        VectorAssembler(inputCols=measures + numbered, outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=20, stepSize=0.2, maxBins=64, seed=SEED),
+    ]).fit(rows.filter("after_record AND NOT held_out"))
     return model.transform(rows).select(
-        "transaction_id", "user_id", F.col("label").cast("int").alias("was_fraud"),
+        "transaction_id", "user_id", F.col("label").cast("int").alias("was_fraud"), "held_out",
         _probability_of_one().alias("fraud_score"))
 
 
@@ -91,18 +94,19 @@ PROFILE_FEATURES = ["weekend_share", "failed_share", "refund_share", "transfer_s
 
 
 def test_user_detector(raw: DataFrame, users: DataFrame) -> DataFrame:
-    """Score every user seen in raw traffic with a learned chance of being a test account.
+    """Score every user with a learned chance of being a test account.
 
     Users of the directory carry their test flag as label; the fitted model
-    also scores ids missing from the directory (``labelled_test`` null).
+    also scores ids missing from the directory (``labelled_test`` null).  Users
+    without traffic have a profile of zeros, and the model is not fitted on them.
     """
     profiles = user_profiles(raw).withColumn("log_rows", F.log1p("rows")).withColumn(
         "log_active_days", F.log1p("active_days"))
     labelled = profiles.join(users.select("user_id", F.col("is_test_user").cast("double").alias("label")),
-                             "user_id", "left")
+                             "user_id", "full").fillna(0, ["rows", "active_days", *PROFILE_FEATURES])
     assemble = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    model = Pipeline(stages=[assemble, lr]).fit(labelled.filter(F.col("label").isNotNull()))
+    model = Pipeline(stages=[assemble, lr]).fit(labelled.filter("label IS NOT NULL AND rows > 0"))
     return model.transform(labelled).select(
         "user_id",
         F.col("label").isNotNull().cast("int").alias("in_directory"),

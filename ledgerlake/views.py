@@ -277,7 +277,7 @@ def identity_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     lg = ledger(spark, folder)
-    return L.fraud_risk_scores(lg.clean, lg.cancellations)
+    return L.fraud_risk_scores(lg.clean, spark.read.parquet(f"{folder}/fraud_cancellations.parquet"))
 
 
 def test_user_detector(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +290,8 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return L.daily_volume_forecast(revenue_daily(spark, folder), history_from=HORIZON_START[:10])
+    # Transactions without a time are stamped with the epoch, which is no day of business.
+    return L.daily_volume_forecast(revenue_daily(spark, folder), history_from="1970-01-02")
 
 
 # --- changes over time -----------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerlake import views as V
@@ -132,7 +133,10 @@ def test_learned_jobs_score_every_row(spark, sf001):
     fraud = V.fraud_risk_scores(spark, sf001)
     assert fraud.count() == V.clean_transactions(spark, sf001).count()
     assert fraud.filter((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+    later = fraud.filter("held_out").selectExpr("double(was_fraud) AS label", "fraud_score")
+    assert BinaryClassificationEvaluator(rawPredictionCol="fraud_score").evaluate(later) > 0.6
     detector = V.test_user_detector(spark, sf001)
+    assert V.users_load(spark, sf001).join(detector, "user_id", "left_anti").count() == 0
     assert detector.filter(F.col("in_directory") == 0).count() > 0
     scored = detector.filter(F.col("labelled_test").isNotNull())
     agree = scored.filter(F.col("labelled_test") == F.col("predicted_test")).count() / scored.count()
