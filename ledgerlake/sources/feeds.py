@@ -80,9 +80,15 @@ def _read_json(spark: SparkSession, schema: T.StructType, base: str, paths: list
     A period with no files is not an error: the reader's PATH_NOT_FOUND is
     turned into "no rows", which works the same on local disks and object
     stores.  Any other I/O error is raised.
+
+    Lines that are not a JSON object of the schema's types are left out, and so are
+    objects without any of its fields.
     """
+    fields = [name for name in schema.fieldNames() if name not in ("day", "slot")]
     try:
-        return spark.read.schema(schema).option("basePath", base).option("mode", "PERMISSIVE").json(paths)
+        rows = spark.read.schema(schema).option("basePath", base).option("mode", "DROPMALFORMED").option(
+            "allowSingleQuotes", "false").json(paths)
+        return rows.dropna("all", subset=fields)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None

@@ -41,3 +41,15 @@ def test_missing_period_loads_nothing(spark, sf0001):
     W.users_load(wh, feeds.user_directory)
     W.slot_ingest(wh, FD.read_slot_files(spark, ll_session.fresh_location(spark, "no-slots"), ["2026-05-01"]))
     assert wh.raw_transactions().count() == 0
+
+
+def test_broken_lines_are_left_out(spark, tmp_path):
+    slot = tmp_path / "day=2026-05-01" / "slot=10-00"
+    slot.mkdir(parents=True)
+    # Lines made up for the test: one good, the others broken on purpose.
+    lines = ['{"transaction_id": 7, "amount": 5}', '{"transaction_id": 8, "amo', "{'transaction_id': 9}",
+             '{"transaction_id": "x1"}', "stray", "null", "[]", "", "{}"]
+    (slot / "transactions.jsonl").write_text("\n".join(lines))
+    found = FD.read_slot_files(spark, str(tmp_path))
+    assert [r["transaction_id"] for r in found.collect()] == [7]
+    assert found.count() == 1
