@@ -95,6 +95,11 @@ def _read_json(spark: SparkSession, schema: T.StructType, base: str, paths: list
         raise
 
 
+def _day_folders(days: list[str] | None) -> str:
+    """One pattern for the folders of all requested days, so that a range is read in one scan."""
+    return "day=*" if days is None else f"day={{{','.join(days)}}}"
+
+
 def read_slot_files(spark: SparkSession, root: str, days: list[str] | None = None,
                     file_glob: str = "transactions.jsonl") -> DataFrame:
     """Transaction files under ``root/day=YYYY-MM-DD/slot=HH-MM/transactions.jsonl``.
@@ -105,16 +110,9 @@ def read_slot_files(spark: SparkSession, root: str, days: list[str] | None = Non
     """
     schema = T.StructType(list(S.SLOT_FILE.fields) + [
         T.StructField("day", T.StringType()), T.StructField("slot", T.StringType())])
-    if days is None:
-        globs = [f"{root}/day=*/slot=*/{file_glob}"]
-    else:
-        globs = [f"{root}/day={d}/slot=*/{file_glob}" for d in days]
-    frames = [f for f in (_read_json(spark, schema, root, [g]) for g in globs) if f is not None]
-    if not frames:
+    df = _read_json(spark, schema, root, [f"{root}/{_day_folders(days)}/slot=*/{file_glob}"])
+    if df is None:
         return empty(spark, delivered_schema("slot_transactions"))
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
     return df.withColumnRenamed("day", "slot_day").select(*delivered_schema("slot_transactions").fieldNames())
 
 
@@ -123,14 +121,9 @@ def read_daily_files(spark: SparkSession, root: str, feed: str, days: list[str]
     """Daily files under ``root/day=YYYY-MM-DD/<file>.jsonl`` with ``file_day`` from the folder."""
     wire, _ = _FILE_KEYS[feed]
     schema = T.StructType(list(wire.fields) + [T.StructField("day", T.StringType())])
-    globs = ([f"{root}/day=*/{file_glob}"] if days is None
-             else [f"{root}/day={d}/{file_glob}" for d in days])
-    frames = [f for f in (_read_json(spark, schema, root, [g]) for g in globs) if f is not None]
-    if not frames:
+    df = _read_json(spark, schema, root, [f"{root}/{_day_folders(days)}/{file_glob}"])
+    if df is None:
         return empty(spark, delivered_schema(feed))
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
     return df.withColumnRenamed("day", "file_day").select(*delivered_schema(feed).fieldNames())
 
 
