@@ -9,11 +9,13 @@ frequencies of bytes without context.
 
 These weights depend on counts only, not on the order of the texts, so Spark
 counts runs of bytes, and each subtree (contexts with the same last byte) is
-computed on its own.  The result is a table of log probabilities of bytes in
-context, with ``CELLS`` places at any size of corpus, which makes it safe to
-broadcast; where two contexts hash to one place, the more frequent one has it and
-the other falls back to its shorter context.  A byte never seen in a context gets
-the probability left over there, shared in proportion to the shorter context.
+computed on its own.  It gives a log probability to every run that the texts hold,
+those to be scored included.  A byte never seen in a context gets the probability
+left over there, shared in proportion to the shorter context.
+
+The model stays a distributed table, one row per distinct run, and grows with the
+corpus.  Texts meet it in blocks: a block asks once for each of its distinct runs,
+which are far fewer than its bytes.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,7 @@ from ledgerlake.llm.text import column
 from ledgerlake.session import written
 
 DEPTH = 5
-CELLS = 1 << 22
-BLOCK_CELLS = 1 << 14  # packed into one row on their way to the driver
+BLOCK_CHARS = 16_000_000  # of text that looks its runs up together
 CHUNK_BYTES = 4_000_000  # of text turned into arrays at once
 END_TOKEN = 0  # stands for the end of a text among the word hashes
 _PAD = bytes(DEPTH)
@@ -56,30 +58,30 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     """
     rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = rows.filter("NOT held_out").select("text").mapInPandas(_count, "gram boolean, item long, n long")
-    counts = written(counted.groupBy("gram", "item").agg(F.sum("n").alias("n")), "counts")
+    blocks = written(rows.mapInPandas(_deal, "block long, id long, text string, held_out boolean"), "blocks")
+    asked = written(blocks.mapInPandas(_count, "block long, gram boolean, item long, n long"), "asked")
+    counts = written(asked.groupBy("gram", "item").agg(F.sum("n").alias("n")), "counts")
     words, grams = counts.filter("NOT gram").select("item", "n"), counts.filter("gram").select("item", "n")
-
-    model = rows.sparkSession.sparkContext.broadcast(fit(grams))
-    scored = rows.mapInPandas(_scorer(model), "id long, digest long, held_out boolean, score double, bits_per_byte double")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    base = _word_scores(rows, words, total["n"], total["distinct"])
-    same = scored["id"].eqNullSafe(base["base_id"]) & (scored["digest"] == base["base_digest"])
-    return scored.join(base, same).select(
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+
+    values = fit(grams).select(F.lit(True).alias("gram"), "item", "value").unionByName(
+        words.select(F.lit(False).alias("gram"), "item", F.col("n").cast("double").alias("value")))
+    answers = asked.select("block", "gram", "item").join(values, ["gram", "item"])
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        _scorer(total["n"] + total["distinct"] + 1),
+        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    return scored.select(
         F.col("id").alias(doc_id), "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
         "base_score", "score", "bits_per_byte")
 
 
-def _word_scores(rows: DataFrame, words: DataFrame, total: int, distinct: int) -> DataFrame:
-    listed = rows.select("id", "text").mapInPandas(_list_words, "base_id long, base_digest long, items array<long>, times array<int>")
-    each = listed.select("base_id", "base_digest", F.explode(F.arrays_zip("items", "times")).alias("t"))
-    each = each.select("base_id", "base_digest", F.col("t.items").alias("item"), F.col("t.times").alias("times"))
-    joined = each.join(words.hint("shuffle_hash"), "item", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    copies = F.sum((F.col("item") == END_TOKEN).cast("long"))  # each copy of a row has one end
-    return joined.groupBy("base_id", "base_digest").agg(
-        (F.sum("times") / copies).cast("long").alias("n_tokens"),
-        (F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)) / copies).cast("long").alias("n_known"),
-        (F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))) / copies).alias("base_score"))
+def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number the rows by blocks of about ``BLOCK_CHARS``."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // BLOCK_CHARS):
+            yield rows.assign(block=block)
+            block += 1
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -89,28 +91,17 @@ def _word_hashes(text: str) -> np.ndarray:
     return hashes
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
-
-
-def _list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [np.unique(_word_hashes(text), return_counts=True) for text in batch["text"]]
-        yield pd.DataFrame({"base_id": batch["id"], "base_digest": batch["text"].map(_digest),
-                            "items": [f[0] for f in found], "times": [f[1].astype(np.int32) for f in found]})
-
-
-def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts as lower-case bytes, in runs of about ``CHUNK_BYTES``, with the index of the first."""
-    first, held, size = 0, [], 0
-    for i, text in enumerate(texts):
+def _chunks(texts: pd.Series) -> Iterator[list[bytes]]:
+    """Texts as lower-case bytes, in runs of about ``CHUNK_BYTES``."""
+    held, size = [], 0
+    for text in texts:
         held.append(text.encode("utf-8", "replace").lower())
         size += len(held[-1])
         if size >= CHUNK_BYTES:
-            yield first, held
-            first, held, size = i + 1, [], 0
+            yield held
+            held, size = [], 0
     if held:
-        yield first, held
+        yield held
 
 
 def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,17 +121,31 @@ def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[wanted], np.cumsum(lengths + 1) - lengths - 1
 
 
+def _distinct(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct items of all parts, sorted, and how often each occurs."""
+    items, n = zip((np.empty(0, np.int64), np.empty(0, np.int64)), *(np.unique(part, return_counts=True) for part in parts))
+    items, at = np.unique(np.concatenate(items), return_inverse=True)
+    return items, np.bincount(at, np.concatenate(n), len(items)).astype(np.int64)
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct words and runs of each block, with their counts in training texts."""
+    words = lambda texts: (np.concatenate([_word_hashes(text) for text in part]) for part in [texts] if len(part))
+    runs = lambda texts: (byte_grams(chunk)[0].view(np.int64) for chunk in _chunks(texts))
     for batch in batches:
-        words, n = np.unique(np.concatenate([_word_hashes(t) for t in batch["text"]] or [np.empty(0, np.int64)]), return_counts=True)
-        yield pd.DataFrame({"gram": False, "item": words, "n": n})
-        for _, texts in _chunks(batch["text"]):
-            codes, n = np.unique(byte_grams(texts)[0], return_counts=True)
-            yield pd.DataFrame({"gram": True, "item": codes.view(np.int64), "n": n})
+        for block, rows in batch.groupby("block"):
+            for gram, listed in ((False, words), (True, runs)):
+                learned, n = _distinct(listed(rows["text"][~rows["held_out"]]))
+                others = np.setdiff1d(_distinct(listed(rows["text"][rows["held_out"]]))[0], learned, assume_unique=True)
+                yield pd.DataFrame({"block": block, "gram": gram, "item": np.r_[learned, others], "n": np.r_[n, np.zeros(len(others), np.int64)]})
+
 
+def fit(grams: DataFrame) -> DataFrame:
+    """``item, value``: the natural log probability of each run's last byte after the others.
 
-def fit(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The model: log probabilities of single bytes, and the checks and values of the table of contexts."""
+    ``grams`` holds distinct runs as ``item, n``, coded as by :func:`byte_grams`.  The
+    model is learned from the counts ``n``; runs that training texts lack have 0.
+    """
     single = np.zeros(256)
     for row in grams.groupBy((F.col("item").bitwiseAND(F.lit(255))).alias("byte")).agg(F.sum("n").alias("n")).collect():  # 256 rows at most
         single[row["byte"]] = row["n"]
@@ -148,32 +153,9 @@ def fit(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     def subtree(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("item")
-        return _subtree(group["item"].to_numpy().view(np.uint64), group["n"].to_numpy(), single)
+        return pd.DataFrame({"item": group["item"], "value": _subtree(group["item"].to_numpy().view(np.uint64), group["n"].to_numpy(), single)})
 
-    entries = grams.withColumn("last", F.shiftright("item", 8 * DEPTH)).groupBy("last").applyInPandas(subtree, "place long, value float, n long")
-    cells = entries.groupBy(F.col("place").bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")).agg(
-        F.max(F.struct("n", "place", "value")).alias("top"))
-    table = cells.select(F.floor(F.col("cell") / BLOCK_CELLS).alias("block"), "cell",
-                         F.shiftright("top.place", 32).cast("int").alias("check"), "top.value")
-    checks, values = np.zeros(CELLS, np.int32), np.full(CELLS, np.nan, np.float32)
-    for row in table.groupBy("block").applyInPandas(_pack, "block long, checks binary, values binary").collect():  # 8 bytes a cell
-        cells_here = slice(row["block"] * BLOCK_CELLS, (row["block"] + 1) * BLOCK_CELLS)
-        checks[cells_here], values[cells_here] = np.frombuffer(row["checks"], np.int32), np.frombuffer(row["values"], np.float32)
-    return single, checks, values
-
-
-def _pack(block: pd.DataFrame) -> pd.DataFrame:
-    """One row with all cells of a block of the table, the empty ones included."""
-    checks, values = np.zeros(BLOCK_CELLS, np.int32), np.full(BLOCK_CELLS, np.nan, np.float32)
-    at = block["cell"].to_numpy() % BLOCK_CELLS
-    checks[at], values[at] = block["check"], block["value"]
-    return pd.DataFrame({"block": block["block"].iloc[:1], "checks": [checks.tobytes()], "values": [values.tobytes()]})
-
-
-def _place(keys: np.ndarray, kind: int) -> np.ndarray:
-    mixed = (keys * np.uint64(32) + np.uint64(kind)) * _MIX
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
-    return mixed ^ (mixed >> np.uint64(32))
+    return grams.withColumn("last", F.shiftright("item", 8 * DEPTH)).groupBy("last").applyInPandas(subtree, "item long, value double")
 
 
 def _lgamma_half(n: np.ndarray) -> np.ndarray:
@@ -188,10 +170,13 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _lgamma_half(zeros) + _lgamma_half(ones) - _lgamma_half(zeros + ones + 0.5) - math.log(math.pi)
 
 
-def _subtree(codes: np.ndarray, n: np.ndarray, single: np.ndarray) -> pd.DataFrame:
-    """Log probabilities for all contexts that end in one byte, from the sorted codes and counts of its runs."""
+def _subtree(codes: np.ndarray, n: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Log probabilities of all runs whose contexts end in one byte, from their sorted codes and counts."""
+    seen = n > 0
+    if not seen.any():
+        return single[(codes & np.uint64(255)).astype(np.int64)]
     eight = np.uint64(8)
-    keys, counts, up = {DEPTH: codes}, {DEPTH: n.astype(np.float64)}, {}
+    keys, counts, up = {DEPTH: codes[seen]}, {DEPTH: n[seen].astype(np.float64)}, {}
     for d in range(DEPTH - 1, 0, -1):  # leave out the farthest byte
         shorter = (keys[d + 1] >> np.uint64(16) << eight) | (keys[d + 1] & np.uint64(255))
         keys[d], up[d + 1] = np.unique(shorter, return_inverse=True)
@@ -225,50 +210,54 @@ def _subtree(codes: np.ndarray, n: np.ndarray, single: np.ndarray) -> pd.DataFra
                 at = up[shorter + 1][at]
                 mixed = stop[shorter][at] * own[shorter][at] + (1 - stop[shorter][at]) * mixed
             logs[d] += np.log(first[at] * alone[at] + (1 - first[at]) * mixed)
-    out = []
-    for d in keys:
-        context = keys[d] >> eight
-        starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        shorter = logs[d - 1][up[d]] if d > 1 else single[(keys[1] & np.uint64(255)).astype(np.int64)]
-        left, left_shorter = (np.maximum(1e-9, 1 - np.add.reduceat(np.exp(v), starts)) for v in (logs[d], shorter))
-        out.append((_place(keys[d], d), logs[d], counts[d]))
-        out.append((_place(context[starts], 16 + d), np.log(left / left_shorter), np.add.reduceat(counts[d], starts)))
-    place, value, n = (np.concatenate(c) for c in zip(*out))
-    return pd.DataFrame({"place": place.view(np.int64), "value": value.astype(np.float32), "n": n.astype(np.int64)})
-
-
-def log_probabilities(codes: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """Natural log probability of each coded byte after its context."""
-    single, checks, values = model
-
-    def look_up(keys: np.ndarray, kind: int) -> np.ndarray:
-        place = _place(keys, kind)
-        cell = (place & np.uint64(CELLS - 1)).astype(np.int64)
-        return np.where(checks[cell] == (place >> np.uint64(32)).astype(np.uint32).view(np.int32), values[cell], np.nan)
-
-    result, open_ = np.zeros(len(codes)), np.arange(len(codes))
+    result, open_ = np.zeros(len(codes)), np.flatnonzero(~seen)
+    result[seen] = logs[DEPTH]
     for d in range(DEPTH, 0, -1):
-        code = codes[open_]
-        context = code >> np.uint64(8 * (DEPTH + 1 - d))
-        found = look_up(context << np.uint64(8) | code & np.uint64(255), d)
-        known = ~np.isnan(found)
-        result[open_[known]] += found[known]
+        # Of the runs not seen after a longer context, some are seen after this one.
+        context = codes[open_] >> np.uint64(8 * (DEPTH + 1 - d))
+        at, known = _find(keys[d], context << eight | codes[open_] & np.uint64(255))
+        result[open_[known]] += logs[d][at[known]]
         open_, context = open_[~known], context[~known]
-        result[open_] += np.nan_to_num(look_up(context, 16 + d))
+        # The others share what this context leaves over, if it occurs at all.
+        contexts = keys[d] >> eight
+        starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+        shorter = logs[d - 1][up[d]] if d > 1 else single[(keys[1] & np.uint64(255)).astype(np.int64)]
+        left, left_shorter = (np.maximum(1e-9, 1 - np.add.reduceat(np.exp(v), starts)) for v in (logs[d], shorter))
+        at, known = _find(contexts[starts], context)
+        result[open_[known]] += np.log(left / left_shorter)[at[known]]
     result[open_] += single[(codes[open_] & np.uint64(255)).astype(np.int64)]
     return result
 
 
-def _scorer(model):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            logs = np.zeros(len(batch))
-            size = np.zeros(len(batch))
-            for first, texts in _chunks(batch["text"]):
-                codes, starts = byte_grams(texts)
-                logs[first : first + len(texts)] = np.add.reduceat(log_probabilities(codes, model.value), starts)
-                size[first : first + len(texts)] = [len(t) + 1 for t in texts]
-            yield pd.DataFrame({"id": batch["id"], "digest": batch["text"].map(_digest), "held_out": batch["held_out"],
-                                "score": logs / math.log(10), "bits_per_byte": -logs / math.log(2) / size})
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is among the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _scorer(base_total: int):
+    """Scores the texts of a block from the values of its words and runs."""
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("item")
+        of = {gram: part for gram, part in answers.groupby("gram")}
+
+        def values(gram: bool, items: np.ndarray) -> np.ndarray:
+            return of[gram]["value"].to_numpy()[np.searchsorted(of[gram]["item"].to_numpy(), items)]
+
+        words = [_word_hashes(text) for text in rows["text"]]
+        n_tokens = np.array([len(w) for w in words])
+        first = np.cumsum(n_tokens) - n_tokens
+        known = values(False, np.concatenate(words))
+        logs, size = [], []
+        for texts in _chunks(rows["text"]):
+            codes, starts = byte_grams(texts)
+            logs.append(np.add.reduceat(values(True, codes.view(np.int64)), starts))
+            size.append(np.diff(np.r_[starts, len(codes)]))
+        logs, size = np.concatenate(logs), np.concatenate(size)
+        return pd.DataFrame({
+            "id": rows["id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
+            "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
+            "base_score": np.add.reduceat(np.log10((known + 1) / base_total), first),
+            "score": logs / math.log(10), "bits_per_byte": -logs / math.log(2) / size})
 
     return score

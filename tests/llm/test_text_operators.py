@@ -9,6 +9,7 @@ import random
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,14 +107,28 @@ def test_estimates_hold_their_bounds():
     assert (np.abs(error) <= 4 * spread).mean() > 0.999
 
 
+def _sums_of_byte_probabilities(spark, texts: list[bytes], contexts: list[bytes]) -> dict[int, float]:
+    """For each context, the probabilities of all bytes after it, added up."""
+    codes, n = np.unique(context_tree.byte_grams(texts)[0], return_counts=True)
+    heads = [sum(byte << 8 * (i + 1) for i, byte in enumerate(context)) for context in contexts]
+    counts = dict.fromkeys((head | byte for head in heads for byte in range(256)), 0) | dict(zip(codes.tolist(), n.tolist()))
+    grams = spark.createDataFrame(pd.DataFrame({"item": list(counts), "n": list(counts.values())}))
+    sums = context_tree.fit(grams).groupBy(F.shiftright("item", 8).alias("head")).agg(F.sum(F.exp("value")).alias("p"))
+    return {r["head"]: r["p"] for r in sums.filter(F.col("head").isin([head >> 8 for head in heads])).collect()}
+
+
 def test_byte_probabilities_sum_to_one(spark):
-    texts = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog"] * 5
-    codes, n = np.unique(context_tree.byte_grams([t.encode() for t in texts])[0], return_counts=True)
-    model = context_tree.fit(spark.createDataFrame([(int(c), int(k)) for c, k in zip(codes.view(np.int64), n)], "item long, n long"))
-    for context in (b"the c", b"at th", b"zzzzz", b"zzthe"):
-        head = sum(byte << 8 * (i + 1) for i, byte in enumerate(context))
-        every = np.uint64(head) | np.arange(256, dtype=np.uint64)
-        assert np.exp(context_tree.log_probabilities(every, model)).sum() == pytest.approx(1, abs=1e-4)
+    texts = [b"the cat sat on the mat", b"the dog sat on the log", b"a cat and a dog"] * 5
+    sums = _sums_of_byte_probabilities(spark, texts, [b"the c", b"at th", b"zzzzz", b"zzthe"])
+    assert list(sums.values()) == pytest.approx([1] * 4, abs=1e-4)
+
+
+def test_no_context_is_lost_in_a_large_model(spark):
+    # Made up: random letters, so that nearly every run of bytes is a new one.
+    text = np.random.default_rng(2).integers(97, 123, 400_000).astype(np.uint8).tobytes()
+    contexts = sorted({text[i : i + context_tree.DEPTH] for i in range(0, len(text) - 10, 2000)})
+    sums = _sums_of_byte_probabilities(spark, [text], contexts)
+    assert list(sums.values()) == pytest.approx([1] * len(contexts), abs=1e-4)
 
 
 def test_mix_stays_within_one_block(spark):
