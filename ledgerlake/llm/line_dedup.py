@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import column, let, line_key, packed, unpacked
+from ledgerlake.llm.text import column, line_key, packed, unpacked, without_lines
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -57,7 +57,7 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     return unpacked(
         found, "row",
-        **{text: F.when(F.col("lost").isNull(), F.col("body")).otherwise(_without(F.col("body"), F.col("lost")))},
+        **{text: F.when(F.col("lost").isNull(), F.col("body")).otherwise(without_lines(F.col("body"), F.col("lost")))},
         n_lines=(F.char_length("body") - F.char_length(F.replace("body", F.lit("\n"))) + 1).cast("long"),
         n_dropped=F.coalesce(F.size("lost"), F.lit(0)).cast("long"),
     )
@@ -71,9 +71,3 @@ def _keys(rows: DataFrame) -> DataFrame:
 def _hashes(key: Column) -> list[Column]:
     """128 bits of hash: at 10^12 lines, 64 bits alone would merge different ones."""
     return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key).alias("h2")]
-
-
-def _without(body: Column, lost: Column) -> Column:
-    """``body`` without the lines at the positions ``lost``, in time linear in the number of lines."""
-    return let(F.split(body, "\n"), lambda lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost), lambda at: F.get(lines, at)), "\n"))

@@ -1,10 +1,10 @@
 """Quality rules for documents, with DataFrame functions only.
 
 Two kinds of rule meet here.  Rules on one text (too few words, too many
-repeated passages) are array expressions inside the row, so texts are never
-shuffled.  The rule across documents removes lines that a large part of a
-host's documents share, such as menus and notices, and rejects the documents of
-which too little is left.
+repeated passages) are array expressions inside the row.  The rule across
+documents removes lines that many of a host's documents share, such as menus and
+notices, and rejects the documents of which too little is left.  A text moves
+once, to meet the positions of the lines that it loses.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import BLANK_CLASS, BLANKS, column, let, line_key
+from ledgerlake.llm.text import BLANK_CLASS, BLANKS, column, let, line_key, without_lines
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5  # words in a passage that counts as repeated
@@ -21,7 +21,7 @@ WINDOW = 5  # words in a passage that counts as repeated
 def judge_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                 min_words: int = 10, max_repeat_percent: int = 20,
                 common_docs: int = 10, common_share: float = 0.1, min_left: float = 0.2) -> DataFrame:
-    """One row per document with its counts and the verdict ``kept``.
+    """One row per document with its counts, the verdict ``kept`` and the text without common lines.
 
     ``base_failed``: fewer than ``min_words`` words, or over
     ``max_repeat_percent`` of the words lie in passages of five words that occur
@@ -29,56 +29,56 @@ def judge_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", hos
     its host hold it, and more than ``common_share`` of them; documents with
     equal texts count once, so copies don't make their own lines common.  A
     document is ``depleted`` when less than ``min_left`` of its characters is
-    left without common lines.  ``kept``: neither failed nor depleted.
+    left without common lines.  ``kept``: neither failed nor depleted.  The counts
+    are those of the text as it came.
 
     Null texts count as empty, which fails; null hosts form one host.  Ids may be
     null or repeated: every input row gets its row.
     """
     body = F.coalesce(column(docs, text), F.lit(""))
-    rows = docs.select(column(docs, doc_id).alias(doc_id), body.alias("body"),
-                       F.coalesce(column(docs, host), F.lit("")).alias("host"), F.xxhash64(body).alias("body_hash"))
-    counted = rows.withColumn("words", F.array_remove(F.split("body", BLANK_CLASS + "+"), "")).select(
-        doc_id, "host", "body_hash",
+    rows = docs.select(column(docs, doc_id).alias("id"), body.alias("body"), F.coalesce(column(docs, host), F.lit("")).alias("host"))
+    rows = rows.withColumn("body_hash", F.xxhash64("body")).withColumn("doc", F.xxhash64("id", "body_hash"))
+    found = rows.join(_common_lines(rows, common_docs, common_share), ["host", "doc"], "left")
+    left = F.when(F.col("lost").isNull(), F.col("body")).otherwise(without_lines(F.col("body"), F.col("lost")))
+    counted = found.withColumn("words", F.array_remove(F.split("body", BLANK_CLASS + "+"), "")).withColumn("left", left).select(
+        "id", "left",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("body")).cast("long").alias("n_dup_lines"),
         _words_in_repeated_windows(F.col("words")).cast("long").alias("n_repeat_words"),
+        F.when(F.col("lost").isNull(), 1.0).otherwise(_line_chars(F.col("left")) / _line_chars(F.col("body"))).alias("share_left"),
     )
-    left = _share_left(rows, common_docs, common_share)
-    judged = counted.join(left, ["host", "body_hash"], "left").withColumn("share_left", F.coalesce("share_left", F.lit(1.0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return judged.select(
-        doc_id, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return counted.select(
+        F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("share_left") >= min_left)).alias("kept"),
-        "share_left",
+        "share_left", F.col("left").alias(text),
     )
 
 
-def _share_left(rows: DataFrame, common_docs: int, common_share: float) -> DataFrame:
-    """``host, body_hash, share_left`` of the texts that hold common lines."""
-    # Copies of a text within a host have the same lines: the shuffles below carry hashes and counts only.
-    keys = F.filter(F.transform(F.split("body", "\n"), line_key), lambda key: key != "")
-    lines = rows.select("host", "body_hash", F.explode(keys).alias("key")).select(
-        "host", "body_hash", F.xxhash64("key").alias("line"), F.char_length("key").alias("chars"))
-    lines = lines.groupBy("host", "line", "body_hash").agg(F.sum("chars").alias("chars"))
+def _common_lines(rows: DataFrame, common_docs: int, common_share: float) -> DataFrame:
+    """``host, doc, lost``: the positions of common lines in the documents that hold some."""
+    # The shuffles below carry hashes and positions only.
+    keys = F.transform(F.split("body", "\n"), line_key)
+    lines = rows.select("host", "doc", "body_hash", F.posexplode(keys).alias("at", "key")).filter("key != ''").select(
+        "host", "doc", "body_hash", "at", F.xxhash64("key").alias("line"))
     sizes = rows.select("host", "body_hash").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
     common = (
-        lines.groupBy("host", "line").agg(F.count("*").alias("docs"))
+        lines.select("host", "line", "body_hash").distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("docs"))
         .filter(F.col("docs") > common_docs)
         .join(sizes, "host")
         .filter(F.col("docs") > common_share * F.col("host_docs"))
-        .select("host", "line", F.lit(True).alias("common"))
-    )
-    # A copy adds its characters once more on both sides of the fraction.
-    return (
-        lines.join(common, ["host", "line"], "left")
-        .groupBy("host", "body_hash")
-        .agg(F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars"))).alias("rest"), F.sum("chars").alias("all"))
-        .filter("rest < all")
-        .select("host", "body_hash", (F.col("rest") / F.col("all")).alias("share_left"))
+        .select("host", "line")
     )
+    return lines.join(common, ["host", "line"]).groupBy("host", "doc").agg(F.collect_set("at").alias("lost"))
+
+
+def _line_chars(body: Column) -> Column:
+    """Characters in the lines of a text, without blanks at their ends."""
+    return F.aggregate(F.split(body, "\n"), F.lit(0), lambda total, line: total + F.char_length(F.btrim(line, F.lit(BLANKS))))
 
 
 def _repeated_lines(body: Column) -> Column:

@@ -31,8 +31,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and verdict of the quality rules for each document."""
-    return page_rules.judge_pages(table(spark, folder, "documents"))
+    """Counts and verdict of the quality rules for each document, and a digest of its text without common lines."""
+    judged = page_rules.judge_pages(table(spark, folder, "documents"))
+    return judged.withColumn("left_sha256", F.sha2("text", 256)).drop("text")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

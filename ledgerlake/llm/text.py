@@ -45,3 +45,9 @@ def ascii_lower(text: Column) -> Column:
 def line_key(line: Column) -> Column:
     """What makes two lines the same: no blanks at the ends, A-Z in lower case."""
     return ascii_lower(F.btrim(line, F.lit(BLANKS)))
+
+
+def without_lines(body: Column, lost: Column) -> Column:
+    """``body`` without the lines at the positions ``lost``, in time linear in the number of lines."""
+    return let(F.split(body, "\n"), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost), lambda at: F.get(lines, at)), "\n"))

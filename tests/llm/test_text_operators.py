@@ -40,7 +40,7 @@ def _sql(folder: str, sql: str) -> set:
 def test_line_removal_and_page_counts_match_sql(spark, request, name):
     folder = request.getfixturevalue(name)
     assert {tuple(r) for r in queries.deduplicated_lines(spark, folder).collect()} == _sql(folder, text_sql.DEDUPLICATED_LINES_SQL)
-    counts = queries.page_verdicts(spark, folder).drop("kept", "share_left")
+    counts = queries.page_verdicts(spark, folder).drop("kept", "share_left", "left_sha256")
     assert {tuple(r) for r in counts.collect()} == _sql(folder, text_sql.PAGE_COUNTS_SQL)
 
 
@@ -63,6 +63,14 @@ def test_lines_stay_in_the_last_document(odd_docs):
         ("SAME line of twenty characters \nc", 0), ("b", 1), ("b", 1)]
 
 
+def test_common_lines_leave_the_text(spark):
+    # Made up: a menu on every page of one host.
+    pages = [(i, f"Home | About us\nstory {i} has its own words\n\n home | ABOUT us ", "a") for i in range(12)]
+    pages.append((12, "Home | About us\nelsewhere", "b"))
+    got = {r["doc_id"]: r["text"] for r in page_rules.judge_pages(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"story {i} has its own words\n" for i in range(12)} | {12: "Home | About us\nelsewhere"}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rnd = random.Random(3)
     words = [f"w{i}" for i in range(400)]
