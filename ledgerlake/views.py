@@ -440,11 +440,8 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = _live_root(spark, "stream-hourly")
     tx = LV.stream_transactions(_topic_stream(spark, folder))
     out = LV.result_of(root, "hourly")
-    LV.run_append(LV.hourly_counts(tx), out, LV.checkpoint_of(root, "hourly"))
-    emitted = spark.read.schema(LV.HOURLY).parquet(out)
-    accepted = LV.accepted_hourly_rows(
-        ledger(spark, folder).topic_transactions.withColumn("publish_time", F.col("_loaded_at")))
-    return LV.final_hourly_counts(emitted, accepted)
+    LV.run_summaries(tx, LV.hourly_sums, out, LV.checkpoint_of(root, "hourly"))
+    return LV.hourly_counts(LV.written_rows(spark, out, LV.HOURLY))
 
 
 def recent_activity_counter(spark: SparkSession, folder: str) -> DataFrame:
