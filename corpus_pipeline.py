@@ -44,9 +44,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sampled encoding of each document as ``doc_id, ids``."""
+    """A sampled encoding of each document as ``doc_id, ids, place``; sorting by ``place`` gives the order of the mix.
+
+    The place is where the document stands in the files of the stage before, which
+    are numbered in written order.  Readers take files in another order.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return lattice_sampling.sample_encodings(docs, model, k=1).select("doc_id", "ids")
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    docs = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    found = lattice_sampling.sample_encodings(docs, model, k=1, keep=("part", "file", "row"))
+    return found.select("doc_id", "ids", F.struct("part", "file", "row").alias("place"))
 
 
 STAGES = [

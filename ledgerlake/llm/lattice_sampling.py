@@ -27,6 +27,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.llm.text import column
 
@@ -324,18 +325,21 @@ def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) ->
     return [[(_tokens(lattice, pieces, w, e), log, value, score) for w, e, log, value, score in found[i]] for i in range(len(texts))]
 
 
-def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", k: int = 2) -> DataFrame:
+def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", k: int = 2,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Up to ``k`` different encodings of every text: ``id, sample, ids, log_prob, perturbed, inclusion``.
 
     ``model`` is the path of a SentencePiece model with byte fallback.  ``sample``
     counts from 0 by falling perturbed value.  Decoding any of them gives the text back
     exactly.  Texts with fewer than ``k`` segmentations have fewer rows; null and
     empty texts have one, without ids.  A row's samples depend on its id and text only,
-    so repeated rows get equal ones; ids may be null.
+    so repeated rows get equal ones; ids may be null.  The columns named in ``keep``
+    come along, behind the others.
     """
     with open(model, "rb") as file:
         proto = file.read()
-    rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"))
+    rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
+                       *[column(docs, c) for c in keep])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(proto)
@@ -345,8 +349,10 @@ def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
                 ids, texts = chunk["id"].astype(object).where(chunk["id"].notna(), None), chunk["text"].tolist()
                 seeds = [xxhash.xxh3_64_intdigest(f"{key}") >> 2 for key in ids]
                 found = sample_texts(texts, seeds, pieces, k)
-                rows = [(key, n, *sample) for key, samples in zip(ids, found) for n, sample in enumerate(samples)]
-                yield pd.DataFrame(rows, columns=["id", "sample", "ids", "log_prob", "perturbed", "inclusion"])
+                kept = chunk[list(keep)].itertuples(index=False, name=None) if keep else [()] * len(chunk)
+                rows = [(key, n, *sample, *more) for key, samples, more in zip(ids, found, kept) for n, sample in enumerate(samples)]
+                yield pd.DataFrame(rows, columns=["id", "sample", "ids", "log_prob", "perturbed", "inclusion", *keep])
 
-    found = rows.mapInPandas(encode, "id long, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
+    schema = T.StructType.fromDDL("id long, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
+    found = rows.mapInPandas(encode, T.StructType(schema.fields + [rows.schema[c] for c in keep]))
     return found.withColumnRenamed("id", doc_id)

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import (
     chat_windows, context_tree, lattice_sampling, line_dedup, minhash_join, page_rules, quality_model, queries,
     secret_scan, source_mix, text_sql, vector_codes,
@@ -150,6 +151,14 @@ def test_mix_stays_within_one_block(spark):
         assert all(abs(given[s] - slot * w / 10) < 1 for s, w in zip("abc", (5, 3, 2)))
 
 
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark, tmp_path):
+    # Made up: later files are larger, so that readers take them first.
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat(sha2(string(id), 256), int(id) * 5)").alias("text"))
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r["doc_id"] for r in encoded.orderBy("place").collect()] == list(range(40))
+
+
 def test_samples_decode_to_the_text():
     with open(queries.tokenizer(), "rb") as file:
         pieces = lattice_sampling.Pieces(file.read())
