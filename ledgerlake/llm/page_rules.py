@@ -20,15 +20,14 @@ WINDOW = 5  # words in a passage that counts as repeated
 
 def judge_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                 min_words: int = 10, max_repeat_percent: int = 20,
-                common_docs: int = 10, common_share: float = 0.1, min_left: float = 0.2) -> DataFrame:
+                common_docs: int = 10, min_left: float = 0.2) -> DataFrame:
     """One row per document with its counts, the verdict ``kept`` and the text without common lines.
 
     ``base_failed``: fewer than ``min_words`` words, or over
     ``max_repeat_percent`` of the words lie in passages of five words that occur
     twice or more.  A line is common when more than ``common_docs`` documents of
-    its host hold it, and more than ``common_share`` of them; documents with
-    equal texts count once, so copies don't make their own lines common.  A
-    document is ``depleted`` when less than ``min_left`` of its characters is
+    its host hold it, however many the host has.  Documents with equal texts
+    count each; rows that repeat both id and text are one document.  A document is ``depleted`` when less than ``min_left`` of its characters is
     left without common lines.  ``kept``: neither failed nor depleted.  The counts
     are those of the text as it came.
 
@@ -37,8 +36,8 @@ def judge_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", hos
     """
     body = F.coalesce(column(docs, text), F.lit(""))
     rows = docs.select(column(docs, doc_id).alias("id"), body.alias("body"), F.coalesce(column(docs, host), F.lit("")).alias("host"))
-    rows = rows.withColumn("body_hash", F.xxhash64("body")).withColumn("doc", F.xxhash64("id", "body_hash"))
-    found = rows.join(_common_lines(rows, common_docs, common_share), ["host", "doc"], "left")
+    rows = rows.withColumn("doc", F.xxhash64("id", "body"))
+    found = rows.join(_common_lines(rows, common_docs), ["host", "doc"], "left")
     left = F.when(F.col("lost").isNull(), F.col("body")).otherwise(without_lines(F.col("body"), F.col("lost")))
     counted = found.withColumn("words", F.array_remove(F.split("body", BLANK_CLASS + "+"), "")).withColumn("left", left).select(
         "id", "left",
@@ -58,19 +57,16 @@ def judge_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", hos
     )
 
 
-def _common_lines(rows: DataFrame, common_docs: int, common_share: float) -> DataFrame:
+def _common_lines(rows: DataFrame, common_docs: int) -> DataFrame:
     """``host, doc, lost``: the positions of common lines in the documents that hold some."""
     # The shuffles below carry hashes and positions only.
     keys = F.transform(F.split("body", "\n"), line_key)
-    lines = rows.select("host", "doc", "body_hash", F.posexplode(keys).alias("at", "key")).filter("key != ''").select(
-        "host", "doc", "body_hash", "at", F.xxhash64("key").alias("line"))
-    sizes = rows.select("host", "body_hash").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
+    lines = rows.select("host", "doc", F.posexplode(keys).alias("at", "key")).filter("key != ''").select(
+        "host", "doc", "at", F.xxhash64("key").alias("line"))
     common = (
-        lines.select("host", "line", "body_hash").distinct()
+        lines.select("host", "line", "doc").distinct()
         .groupBy("host", "line").agg(F.count("*").alias("docs"))
         .filter(F.col("docs") > common_docs)
-        .join(sizes, "host")
-        .filter(F.col("docs") > common_share * F.col("host_docs"))
         .select("host", "line")
     )
     return lines.join(common, ["host", "line"]).groupBy("host", "doc").agg(F.collect_set("at").alias("lost"))

@@ -72,6 +72,14 @@ def test_common_lines_leave_the_text(spark):
     assert got == {i: f"story {i} has its own words\n" for i in range(12)} | {12: "Home | About us\nelsewhere"}
 
 
+def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
+    # Made up: a notice on 11 of 200 pages, and 11 pages with one text; a twelfth row repeats a page.
+    pages = [(i, f"page {i}" + "\nAll rights reserved" * (i < 11), "a") for i in range(200)]
+    pages += [(i, "the same page", "b") for i in range(11)] + [(0, "another page", "c")] * 12
+    got = {r["text"] for r in page_rules.judge_pages(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert got == {f"page {i}" for i in range(200)} | {"", "another page"}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rnd = random.Random(3)
     words = [f"w{i}" for i in range(400)]
