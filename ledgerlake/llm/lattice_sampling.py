@@ -356,3 +356,16 @@ def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     schema = T.StructType.fromDDL("id long, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
     found = rows.mapInPandas(encode, T.StructType(schema.fields + [rows.schema[c] for c in keep]))
     return found.withColumnRenamed("id", doc_id)
+
+
+def decode_encodings(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``encoded`` with the column ``text``, decoded from the piece ids in ``ids``; null where they are null."""
+    with open(model, "rb") as file:
+        proto = file.read()
+
+    @F.pandas_udf("string")
+    def decode(column: pd.Series) -> pd.Series:
+        pieces = _pieces(proto)
+        return pd.Series([None if one is None else pieces.decode(one.tolist()) for one in column], dtype=object)
+
+    return encoded.withColumn(text, decode(column(encoded, ids)))

@@ -82,8 +82,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Two different encodings of each document, with their inclusion scores."""
-    return lattice_sampling.sample_encodings(table(spark, folder, "documents"), tokenizer())
+    """Two different encodings of each document, with their inclusion scores and a digest of the text they decode to."""
+    encoded = lattice_sampling.sample_encodings(table(spark, folder, "documents"), tokenizer())
+    decoded = lattice_sampling.decode_encodings(encoded, tokenizer())
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def tokenizer() -> str:
