@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import (
     context_tree,
     lattice_sampling,
+    lexical_search,
     line_dedup,
     minhash_join,
+    packing,
     page_rules,
     quality_model,
     secret_scan,
@@ -88,6 +90,18 @@ def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where its text may have leaked from."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences, and a checksum of its token ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(table(spark, folder, "documents"), model, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def tokenizer() -> str:
     """Path of the SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
