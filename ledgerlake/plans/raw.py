@@ -110,7 +110,8 @@ def _present(t: Column) -> Column:
     return t.isNotNull() & (t != F.lit("VOID"))
 
 
-def _kinds_ok(fields: dict[str, str]) -> Column:
+def kinds_ok(fields: dict[str, str]) -> Column:
+    """Whether all fields have their declared JSON kind; reads the parsed object ``_v`` and the types ``_t_<field>``."""
     ok = F.lit(True)
     for name, kind in fields.items():
         kind_ok = _type_ok(F.col(f"_t_{name}"), kind)
@@ -176,9 +177,9 @@ def route_rows(messages: DataFrame) -> DataFrame:
     checked = kinded.select(
         "*",
         (
-            ((kind == "transaction") & ~_kinds_ok(TRANSACTION_FIELDS))
-            | ((kind == "cancellation") & ~_kinds_ok(CANCELLATION_FIELDS))
-            | ((kind == "exchange_rate") & ~_kinds_ok(RATE_FIELDS))
+            ((kind == "transaction") & ~kinds_ok(TRANSACTION_FIELDS))
+            | ((kind == "cancellation") & ~kinds_ok(CANCELLATION_FIELDS))
+            | ((kind == "exchange_rate") & ~kinds_ok(RATE_FIELDS))
         ).alias("_bad_fields"),
         cancel_text.alias("_cancel_text"),
     )

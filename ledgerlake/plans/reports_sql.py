@@ -23,6 +23,17 @@ PROMO_CODES_LOAD_SQL = with_ledger("SELECT * FROM promo_dim")
 STREAM_INGEST_SQL = with_ledger("SELECT partition_id, offset_no, kind, routed_to FROM msg_final")
 VALID_TRANSACTION_VERSIONS_SQL = with_ledger("SELECT * FROM valid_tx")
 CLEAN_COMPACTION_SQL = with_ledger("SELECT * FROM clean")
+CLEAN_MONTH_CATALOG_SQL = with_ledger("""
+SELECT CAST(year(created_at) * 100 + month(created_at) AS INT) AS month, count(*) AS tx_count,
+       count(DISTINCT user_id) AS users, min(created_at) AS first_at, max(created_at) AS last_at
+FROM clean GROUP BY 1""")
+# Without the size of the largest round, which depends on how the backlog was cut.
+TOPIC_BACKLOG_SQL = with_ledger("""
+SELECT partition_id, count(*) AS messages, min(offset_no) AS first_offset, max(offset_no) AS last_offset,
+       count(*) FILTER (routed_to = 'transactions') AS transactions,
+       count(*) FILTER (routed_to = 'cancellations') AS cancellations, count(*) FILTER (routed_to = 'rates') AS rates,
+       count(*) FILTER (routed_to = 'rejects') AS rejects, count(*) FILTER (routed_to = 'dropped') AS dropped
+FROM msg_final GROUP BY partition_id""")
 
 # --- rates, base currency and users over time ------------------------------------------------
 

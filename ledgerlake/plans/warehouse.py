@@ -17,10 +17,13 @@ Layout under ``root``::
     raw/cancellations     partitioned by month of cancelled_at, then _load_id
     raw/exchange_rates    partitioned by _load_id
     raw/rejects           partitioned by _load_id
+    raw/slots             the slot files of each load of transactions
     dim/users, dim/test_users, dim/promo_codes
     clean/versions        valid versions, partitioned by month, then _load_id
     clean/compacted/<id>  compacted current versions (see ``compact_clean``)
     clean/pointer         which compacted folder readers use
+    clean/by_month        the clean table that SQL reads by name (see ``catalog``)
+    delivery/lines        what became of each delivered line
     stream/routing        one row per routed topic message
     commits/<table>       committed load ids of each table
     reports/<name>        written reports
@@ -47,6 +50,8 @@ LOAD_ID = "_load_id"
 COMMITS = T.StructType([T.StructField(LOAD_ID, T.StringType()),
                         T.StructField("committed_at", T.TimestampType())])
 
+SLOTS = T.StructType([T.StructField("_batch_id", T.StringType()), T.StructField(LOAD_ID, T.StringType())])
+
 
 def new_load_id(kind: str) -> str:
     """A unique id for one load run."""
@@ -69,6 +74,16 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def exists(self, table: str) -> bool:
+        """Whether anything was written to a stored table yet."""
+        try:
+            self.spark.read.schema(COMMITS).parquet(self.path(table))
+            return True
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return False
+            raise
+
     def read_files(self, table: str, schema: T.StructType) -> DataFrame:
         """Every file of a stored table, or an empty typed DataFrame when nothing was written yet."""
         try:
@@ -82,6 +97,14 @@ class Warehouse:
         """Load ids committed to a table (one row per load run, so broadcast-sized)."""
         return self.read_files(f"commits/{table}", COMMITS).select(LOAD_ID).distinct()
 
+    def pending(self, source: str, target: str) -> list[str]:
+        """Ids of loads committed to ``source`` that ``target`` doesn't cover yet: few, and known before a plan is made."""
+        return sorted(r[0] for r in self.committed(source).join(self.committed(target), LOAD_ID, "left_anti").collect())
+
+    def clean_versions_of(self, load_ids: list[str]) -> DataFrame:
+        """Valid versions of the given loads; the ids are partition filters, so nothing else is read."""
+        return self.read_files("clean/versions", _with_storage(_clean_schema())).filter(F.col(LOAD_ID).isin(load_ids))
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The committed rows of a table that has a commit log, else all its rows."""
         df = self.read_files(table, schema)
@@ -188,12 +211,6 @@ class Warehouse:
             self.commit(table, [new_load_id("files")])
         return True
 
-    def write_report(self, df: DataFrame, name: str) -> str:
-        """Write a report as a named table, replacing its previous contents."""
-        target = self.path(f"reports/{name}")
-        df.write.mode("overwrite").parquet(target)
-        return target
-
 
 def _with_storage(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(MONTH, T.IntegerType()),
@@ -235,8 +252,8 @@ def append_transactions(wh: Warehouse, rows: DataFrame, load_id: str) -> None:
 
 
 def loaded_batch_ids(wh: Warehouse) -> DataFrame:
-    """Batch ids the raw transaction table holds (one row per slot or stream day)."""
-    return wh.read("raw/transactions", _with_storage(S.TRANSACTIONS_RAW)).select("_batch_id").distinct()
+    """Batch ids of the slot files that the raw transaction table holds."""
+    return wh.read_files("raw/slots", SLOTS).join(wh.committed("raw/transactions"), LOAD_ID, "left_semi").select("_batch_id").distinct()
 
 
 def slot_ingest(wh: Warehouse, slot_rows: DataFrame, loaded_at: Column | None = None) -> None:
@@ -247,10 +264,19 @@ def slot_ingest(wh: Warehouse, slot_rows: DataFrame, loaded_at: Column | None =
     already holds are skipped; the set of batch ids has one row per slot
     (bounded by the calendar), so it is broadcast.
     """
+    append_slots(wh, slot_rows, loaded_at)
+    validate_new_loads(wh)
+
+
+def append_slots(wh: Warehouse, slot_rows: DataFrame, loaded_at: Column | None = None) -> None:
+    """The raw half of :func:`slot_ingest`."""
     typed = R.file_transactions(slot_rows, loaded_at)
     new = typed.join(F.broadcast(loaded_batch_ids(wh)), "_batch_id", "left_anti")
-    append_transactions(wh, new, new_load_id("files"))
-    validate_new_loads(wh)
+    load_id = new_load_id("files")
+    # The list of slots counts once the load itself is committed.
+    slots = new.select("_batch_id").distinct().withColumn(LOAD_ID, F.lit(load_id))
+    slots.coalesce(1).write.mode("append").parquet(wh.path("raw/slots"))
+    append_transactions(wh, new, load_id)
 
 
 def slot_range_backfill(wh: Warehouse, slot_rows: DataFrame, start: str, end: str,
@@ -279,23 +305,18 @@ def validate_new_loads(wh: Warehouse) -> None:
     """
     users = wh.users()
     C.require_users(users)
-    pending_ids = wh.committed("raw/transactions").join(
-        F.broadcast(wh.committed("clean/versions")), LOAD_ID, "left_anti").persist()
-    try:
-        if pending_ids.isEmpty():
-            return
-        raw = wh.read("raw/transactions", _with_storage(S.TRANSACTIONS_RAW))
-        pending = raw.join(F.broadcast(pending_ids), LOAD_ID, "left_semi")
-        valid = (
-            C.complete_rows(pending)
-            .join(D.real_users(users), "user_id", "left_semi")
-            .select(*S.CLEAN_COLUMNS, LOAD_ID)
-        )
-        out = valid.withColumn(MONTH, month_of(F.col("created_at")))
-        wh.append(out.sortWithinPartitions(MONTH, "transaction_id"), "clean/versions", [MONTH, LOAD_ID])
-        wh.commit("clean/versions", pending_ids)
-    finally:
-        pending_ids.unpersist()
+    load_ids = wh.pending("raw/transactions", "clean/versions")
+    if not load_ids:
+        return
+    new = wh.read_files("raw/transactions", _with_storage(S.TRANSACTIONS_RAW)).filter(F.col(LOAD_ID).isin(load_ids))
+    valid = (
+        C.complete_rows(new)
+        .join(D.real_users(users), "user_id", "left_semi")
+        .select(*S.CLEAN_COLUMNS, LOAD_ID)
+    )
+    out = valid.withColumn(MONTH, month_of(F.col("created_at")))
+    wh.append(out.sortWithinPartitions(MONTH, "transaction_id"), "clean/versions", [MONTH, LOAD_ID])
+    wh.commit("clean/versions", load_ids)
 
 
 def compact_clean(wh: Warehouse) -> str:

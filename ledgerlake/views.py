@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import session as _session
+from ledgerlake.plans import catalog as CT
 from ledgerlake.plans import clean as C
+from ledgerlake.plans import delivery as DL
 from ledgerlake.plans import estimates as E
 from ledgerlake.plans import history as H
 from ledgerlake.plans import learned as L
@@ -25,12 +27,15 @@ from ledgerlake.plans.ledger import Ledger
 from ledgerlake.schemas import (
     CANCELLATION_COLUMNS,
     CLEAN_COLUMNS,
+    DELIVERY_FIRST_DAY,
+    DELIVERY_LAST_DAY,
     HORIZON_END,
     HORIZON_START,
     RATE_COLUMNS,
     SOURCE_FILES,
     TRANSACTION_COLUMNS,
 )
+from ledgerlake.sources import lines as LN
 from ledgerlake.sources.feeds import read_tables
 from ledgerlake.streaming import live as LV
 from ledgerlake.streaming import topic as TS
@@ -373,6 +378,14 @@ def slot_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return wh.raw_transactions()
 
 
+def delivered_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files delivered after the horizon into a new warehouse, and return what became of each line."""
+    wh = _warehouse(spark, "delivered-files")
+    lines = LN.lines_of_days(spark.read.parquet(f"{folder}/file_lines.parquet"), LN.days_between(DELIVERY_FIRST_DAY, DELIVERY_LAST_DAY))
+    DL.load_lines(wh, lines.dropDuplicates(["path", "line_no"]))  # the extract may hold a line twice
+    return DL.line_log(wh).select("path", "line_no", "table_name", "batch_key", "record_id", "event_time")
+
+
 def _with_topic(spark: SparkSession, folder: str, name: str) -> tuple[W.Warehouse, Ledger]:
     """A warehouse with users loaded and the topic ingested as a stream."""
     wh = _warehouse(spark, name)
@@ -399,6 +412,25 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return TS.routing_log(wh).select("partition_id", "offset_no", "kind", "routed_to")
 
 
+def topic_backlog_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the whole waiting topic in rounds of an eighth of its messages."""
+    wh = _warehouse(spark, "topic-catchup")
+    feeds = read_tables(spark, folder)
+    W.users_load(wh, feeds.user_directory)
+    messages = feeds.topic_messages.select("partition_id", "offset_no").distinct().count()
+    backlog = wh.path("stream/backlog")
+    TS.stage_backlog(feeds.topic_messages, backlog, max(1, -(-messages // 8)))
+    TS.start_ingest(wh, TS.topic_file_stream(spark, backlog, max_files_per_trigger=1)).awaitTermination()
+    return TS.catchup_report(wh)
+
+
+def clean_month_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean table by month under a name, and report from that name."""
+    wh, lg = _with_topic(spark, folder, "clean-months")
+    W.slot_ingest(wh, lg.feeds.slot_transactions)
+    return CT.months_held(CT.store_clean(wh))
+
+
 def valid_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     wh, lg = _with_topic(spark, folder, "valid-versions")
     W.slot_ingest(wh, lg.feeds.slot_transactions)

@@ -23,6 +23,7 @@ CASES = [
     ("rates_ingest", RS.RATES_INGEST_SQL),
     ("valid_transaction_versions", RS.VALID_TRANSACTION_VERSIONS_SQL),
     ("clean_compaction", RS.CLEAN_COMPACTION_SQL),
+    ("clean_month_catalog", RS.CLEAN_MONTH_CATALOG_SQL),
     ("marts_refresh", RS.MARTS_REFRESH_SQL),
 ]
 
