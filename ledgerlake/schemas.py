@@ -22,6 +22,7 @@ HORIZON_END = "2026-05-27 00:00:00"
 HORIZON_FIRST_DAY = "2026-04-27"
 HORIZON_LAST_DAY = "2026-05-26"
 SLOT_MINUTES = 10
+TOPIC_PARTITIONS = 6
 # Days whose files were delivered after the horizon.
 DELIVERY_FIRST_DAY = "2026-05-27"
 DELIVERY_LAST_DAY = "2026-05-29"

@@ -1,4 +1,4 @@
-"""The delivered feeds as DataFrames, from Parquet extracts or the JSON-lines layout.
+"""The delivered feeds as DataFrames from Parquet extracts.
 
 ``Feeds`` bundles the seven inputs of the warehouse in their delivered shape:
 transaction file rows carry ``slot_day``/``slot`` and daily file rows carry
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake import schemas as S
 
@@ -67,68 +66,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str) -> Feeds:
     """All seven feeds from a folder of Parquet extracts."""
     return Feeds(**{name: read_table(spark, folder, name) for name in FEED_TABLES})
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A typed DataFrame with no rows, standing in for a missing period."""
-    return spark.createDataFrame([], schema)
-
-
-def _read_json(spark: SparkSession, schema: T.StructType, base: str, paths: list[str]) -> DataFrame | None:
-    """JSON lines under ``paths`` (globs allowed) with a declared schema; None when nothing matches.
-
-    A period with no files is not an error: the reader's PATH_NOT_FOUND is
-    turned into "no rows", which works the same on local disks and object
-    stores.  Any other I/O error is raised.
-
-    Lines that are not a JSON object of the schema's types are left out, and so are
-    objects without any of its fields.
-    """
-    fields = [name for name in schema.fieldNames() if name not in ("day", "slot")]
-    try:
-        rows = spark.read.schema(schema).option("basePath", base).option("mode", "DROPMALFORMED").option(
-            "allowSingleQuotes", "false").json(paths)
-        return rows.dropna("all", subset=fields)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
-def _day_folders(days: list[str] | None) -> str:
-    """One pattern for the folders of all requested days, so that a range is read in one scan."""
-    return "day=*" if days is None else f"day={{{','.join(days)}}}"
-
-
-def read_slot_files(spark: SparkSession, root: str, days: list[str] | None = None,
-                    file_glob: str = "transactions.jsonl") -> DataFrame:
-    """Transaction files under ``root/day=YYYY-MM-DD/slot=HH-MM/transactions.jsonl``.
-
-    The folder keys become ``slot_day`` and ``slot``.  Only the folders of the
-    requested days are listed; a missing day or root gives no rows.  Slot
-    filtering inside the days is left to partition pruning by the caller.
-    """
-    schema = T.StructType(list(S.SLOT_FILE.fields) + [
-        T.StructField("day", T.StringType()), T.StructField("slot", T.StringType())])
-    df = _read_json(spark, schema, root, [f"{root}/{_day_folders(days)}/slot=*/{file_glob}"])
-    if df is None:
-        return empty(spark, delivered_schema("slot_transactions"))
-    return df.withColumnRenamed("day", "slot_day").select(*delivered_schema("slot_transactions").fieldNames())
-
-
-def read_daily_files(spark: SparkSession, root: str, feed: str, days: list[str] | None = None,
-                     file_glob: str = "*.jsonl") -> DataFrame:
-    """Daily files under ``root/day=YYYY-MM-DD/<file>.jsonl`` with ``file_day`` from the folder."""
-    wire, _ = _FILE_KEYS[feed]
-    schema = T.StructType(list(wire.fields) + [T.StructField("day", T.StringType())])
-    df = _read_json(spark, schema, root, [f"{root}/{_day_folders(days)}/{file_glob}"])
-    if df is None:
-        return empty(spark, delivered_schema(feed))
-    return df.withColumnRenamed("day", "file_day").select(*delivered_schema(feed).fieldNames())
-
-
-def read_reference_file(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A one-off reference file (users, test users or promo codes)."""
-    wire, _ = _FILE_KEYS[feed]
-    df = _read_json(spark, wire, path, [path])
-    return empty(spark, wire) if df is None else df

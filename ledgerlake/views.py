@@ -33,6 +33,7 @@ from ledgerlake.schemas import (
     HORIZON_START,
     RATE_COLUMNS,
     SOURCE_FILES,
+    TOPIC_PARTITIONS,
     TRANSACTION_COLUMNS,
 )
 from ledgerlake.sources import lines as LN
@@ -471,9 +472,7 @@ def _live_root(spark: SparkSession, name: str) -> str:
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = _live_root(spark, "stream-hourly")
     tx = LV.stream_transactions(_topic_stream(spark, folder))
-    out = LV.result_of(root, "hourly")
-    LV.run_summaries(tx, LV.hourly_sums, out, LV.checkpoint_of(root, "hourly"))
-    return LV.hourly_counts(LV.written_rows(spark, out, LV.HOURLY))
+    return LV.run_hourly_counts(tx, root, TOPIC_PARTITIONS, LV.checkpoint_of(root, "hourly"))
 
 
 def recent_activity_counter(spark: SparkSession, folder: str) -> DataFrame:

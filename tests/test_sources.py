@@ -1,55 +1,45 @@
-"""The JSON-lines folder layout of the feeds reads back to the same rows as the extracts."""
+"""Extracts written as delivered files load to the same rows as the extracts themselves."""
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import functions as F
 
 from ledgerlake import session as ll_session
+from ledgerlake.plans import delivery as DL
 from ledgerlake.plans import warehouse as W
 from ledgerlake.sources import feeds as FD
+from ledgerlake.sources import lines as LN
 
 from compare import rows_of_spark
 
-# Spark's JSON writer names its files part-*.json; the readers take the file name as a glob.
-WRITTEN = "*.json"
 
-
-def test_slot_layout_round_trip(spark, sf0001):
-    feeds = FD.read_tables(spark, sf0001)
-    root = ll_session.fresh_location(spark, "slot-files")
-    feeds.slot_transactions.withColumnRenamed("slot_day", "day").write.partitionBy("day", "slot").json(root)
-    back = FD.read_slot_files(spark, root, file_glob=WRITTEN)
-    assert rows_of_spark(back) == rows_of_spark(feeds.slot_transactions)
-    days = ["2026-05-01", "2026-05-02", "2099-01-01"]
-    some = FD.read_slot_files(spark, root, days, file_glob=WRITTEN)
-    assert rows_of_spark(some) == rows_of_spark(feeds.slot_transactions.filter(
-        feeds.slot_transactions.slot_day.isin(days)))
-
-
-def test_daily_layout_round_trip(spark, sf0001):
-    feeds = FD.read_tables(spark, sf0001)
-    root = ll_session.fresh_location(spark, "daily-files")
-    feeds.daily_rates.withColumnRenamed("file_day", "day").write.partitionBy("day").json(root)
-    back = FD.read_daily_files(spark, root, "daily_rates", file_glob=WRITTEN)
-    assert rows_of_spark(back) == rows_of_spark(feeds.daily_rates)
-    assert FD.read_daily_files(spark, os.path.join(root, "absent"), "daily_rates").count() == 0
+def _as_files(rows, path, *keys):
+    """The lines of delivered files: one JSON object per row, without its folder keys and null fields."""
+    fields = [c for c in rows.columns if c not in keys]
+    return rows.select(path.alias("path"), F.monotonically_increasing_id().alias("line_no"), F.to_json(F.struct(*fields)).alias("line"))
 
 
-def test_missing_period_loads_nothing(spark, sf0001):
+def test_delivered_files_load_like_extracts(spark, sf0001):
     feeds = FD.read_tables(spark, sf0001)
-    wh = W.Warehouse(spark, ll_session.fresh_location(spark, "missing-period"))
-    W.users_load(wh, feeds.user_directory)
-    W.slot_ingest(wh, FD.read_slot_files(spark, ll_session.fresh_location(spark, "no-slots"), ["2026-05-01"]))
-    assert wh.raw_transactions().count() == 0
-
-
-def test_broken_lines_are_left_out(spark, tmp_path):
-    slot = tmp_path / "day=2026-05-01" / "slot=10-00"
-    slot.mkdir(parents=True)
-    # Lines made up for the test: one good, the others broken on purpose.
-    lines = ['{"transaction_id": 7, "amount": 5}', '{"transaction_id": 8, "amo', "{'transaction_id': 9}",
-             '{"transaction_id": "x1"}', "stray", "null", "[]", "", "{}"]
-    (slot / "transactions.jsonl").write_text("\n".join(lines))
-    found = FD.read_slot_files(spark, str(tmp_path))
-    assert [r["transaction_id"] for r in found.collect()] == [7]
-    assert found.count() == 1
+    slots, rates = feeds.slot_transactions, feeds.daily_rates
+    users = feeds.user_directory.withColumn("is_test_user", F.coalesce(F.lower("is_test_user").isin("1", "true"), F.lit(False)).cast("int"))
+    lines = (
+        _as_files(slots, F.format_string("day=%s/slot=%s/transactions.jsonl", "slot_day", "slot"), "slot_day", "slot")
+        .union(_as_files(rates, F.format_string("exchange_rates/day=%s/rates.jsonl", "file_day"), "file_day"))
+        .union(_as_files(users, F.lit("reference/users.jsonl"))))
+    files, extracts = (W.Warehouse(spark, ll_session.fresh_location(spark, name)) for name in ("files", "extracts"))
+    DL.load_lines(files, lines)
+    W.users_load(extracts, feeds.user_directory)
+    W.slot_ingest(extracts, slots)
+    W.rates_ingest(extracts, rates)
+    for table in ("users", "raw_transactions", "raw_rates", "clean"):
+        assert rows_of_spark(getattr(files, table)()) == rows_of_spark(getattr(extracts, table)())
+    assert DL.line_log(files).filter("table_name = 'rejects'").count() == 0
+
+
+def test_only_folders_of_the_range_are_read(spark):
+    paths = ["day=2026-05-01/slot=10-00/transactions.jsonl", "day=2026-05-03/slot=10-00/transactions.jsonl",
+             "cancellations/day=2026-05-02/cancellations.jsonl", "reference/users.jsonl"]
+    lines = spark.createDataFrame([(p, 1, "{}") for p in paths], LN.LINES)
+    kept = LN.lines_of_days(lines, LN.days_between("2026-05-01", "2026-05-02"))
+    assert sorted(r["path"] for r in kept.collect()) == sorted(p for p in paths if "05-03" not in p)
