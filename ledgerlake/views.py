@@ -71,10 +71,10 @@ def combined_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table; refuses to run while the users dimension is empty."""
+    """The clean table, stored by month; refuses to run while the users dimension is empty."""
     lg = ledger(spark, folder)
     C.require_users(lg.users)
-    return lg.clean.select(*CLEAN_COLUMNS)
+    return CT.store_clean_rows(_warehouse(spark, "clean"), lg.clean).select(*CLEAN_COLUMNS)
 
 
 # --- the seven reports ------------------------------------------------------------------
