@@ -40,6 +40,7 @@ from ledgerlake.sources import lines as LN
 from ledgerlake.sources.feeds import read_tables
 from ledgerlake.streaming import live as LV
 from ledgerlake.streaming import topic as TS
+from ledgerlake.streaming import versions as VS
 
 # Date the promo report tests expiry against when none is given: the end of
 # the feed's horizon.
@@ -454,8 +455,10 @@ def marts_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current valid version of every transaction seen on the topic (no file rows)."""
-    wh, _ = _with_topic(spark, folder, "stream-latest")
-    return wh.clean()
+    wh = _warehouse(spark, "stream-latest")
+    W.users_load(wh, read_tables(spark, folder).user_directory)
+    VS.start_merging(wh, _topic_stream(spark, folder)).awaitTermination()
+    return VS.latest_versions(wh)
 
 
 def stream_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
