@@ -27,6 +27,7 @@ Layout under ``root``::
     stream/routing        one row per routed topic message
     commits/<table>       committed load ids of each table
     reports/<name>        written reports
+    reports/by_day/<name> reports of which a refresh rewrites single days (see ``report_days``)
 """
 
 from __future__ import annotations
@@ -221,6 +222,11 @@ def _with_load(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD_ID, T.StringType())])
 
 
+def raw_transactions_schema() -> T.StructType:
+    """Columns of the stored raw transactions, month and load included."""
+    return _with_storage(S.TRANSACTIONS_RAW)
+
+
 def _clean_schema() -> T.StructType:
     return T.StructType([f for f in S.TRANSACTIONS_RAW.fields if f.name != "_batch_id"])
 
@@ -359,6 +365,17 @@ def _present_dates(wh: Warehouse, table: str, schema: T.StructType) -> DataFrame
     return wh.read(table, schema).select("_batch_date").distinct()
 
 
+def append_cancellations(wh: Warehouse, rows: DataFrame, load_id: str) -> None:
+    """Append raw cancellation rows laid out by month of cancelled_at under one load id, then commit."""
+    out = rows.select(*S.CANCELLATION_COLUMNS).withColumn(MONTH, month_of(F.col("cancelled_at")))
+    wh.append(out.withColumn(LOAD_ID, F.lit(load_id)), "raw/cancellations", [MONTH, LOAD_ID], load_id)
+
+
+def append_rates(wh: Warehouse, rows: DataFrame, load_id: str) -> None:
+    """Append raw exchange rates under one load id, then commit."""
+    wh.append(rows.select(*S.RATE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id)), "raw/exchange_rates", [LOAD_ID], load_id)
+
+
 def cancellations_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | None = None) -> None:
     """Load daily cancellation files, skipping days present in raw (any source), quarantining bad times.
 
@@ -368,14 +385,12 @@ def cancellations_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | Non
     parsed = R.file_cancellations_parsed(rows, loaded_at)
     present = _present_dates(wh, "raw/cancellations", _with_storage(S.CANCELLATIONS_RAW))
     accepted = R.without_streamed_days(parsed.filter(F.col("cancelled_at").isNotNull()), present)
-    out = accepted.select(*S.CANCELLATION_COLUMNS).withColumn(MONTH, month_of(F.col("cancelled_at"))).withColumn(
-        LOAD_ID, F.lit(load_id))
     known = wh.rejects().filter(F.col("origin") == R.CANCELLATION_FILE).select(F.col("file_day").alias("known_day")).distinct()
     rejects = R.file_cancellation_rejects(parsed)
     rejects = rejects.join(F.broadcast(known), F.col("file_day").eqNullSafe(F.col("known_day")), "left_anti").withColumn(
         LOAD_ID, F.lit(load_id))
     wh.append(rejects, "raw/rejects", [LOAD_ID], load_id)
-    wh.append(out, "raw/cancellations", [MONTH, LOAD_ID], load_id)
+    append_cancellations(wh, accepted, load_id)
 
 
 def rates_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | None = None) -> None:
@@ -383,8 +398,7 @@ def rates_ingest(wh: Warehouse, rows: DataFrame, loaded_at: Column | None = None
     load_id = new_load_id("files")
     present = _present_dates(wh, "raw/exchange_rates", _with_load(S.RATES_RAW))
     typed = R.without_streamed_days(R.file_rates(rows, loaded_at), present)
-    out = typed.select(*S.RATE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
-    wh.append(out, "raw/exchange_rates", [LOAD_ID], load_id)
+    append_rates(wh, typed, load_id)
 
 
 # --- topic (batch form; the stream uses the same writers per micro-batch) ---------------------
@@ -397,10 +411,8 @@ def write_topic_batch(wh: Warehouse, classified: DataFrame, load_id: str) -> Non
     """
     append_transactions(wh, R.topic_transactions(classified), load_id)
     lid = F.lit(load_id)
-    cancels = R.topic_cancellations(classified)
-    wh.append(cancels.withColumn(MONTH, month_of(F.col("cancelled_at"))).withColumn(LOAD_ID, lid),
-              "raw/cancellations", [MONTH, LOAD_ID], load_id)
-    wh.append(R.topic_rates(classified).withColumn(LOAD_ID, lid), "raw/exchange_rates", [LOAD_ID], load_id)
+    append_cancellations(wh, R.topic_cancellations(classified), load_id)
+    append_rates(wh, R.topic_rates(classified), load_id)
     wh.append(R.topic_rejects(classified).withColumn(LOAD_ID, lid), "raw/rejects", [LOAD_ID], load_id)
     routing = classified.select(
         "partition_id", "offset_no", "publish_time", "kind", "routed_to",

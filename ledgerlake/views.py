@@ -22,6 +22,7 @@ from ledgerlake.plans import marts as M
 from ledgerlake.plans import raw as R
 from ledgerlake.plans import reports as P
 from ledgerlake.plans import refresh as REF
+from ledgerlake.plans import report_days as RD
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.schemas import (
@@ -451,6 +452,21 @@ def marts_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return REF.refresh(wh, read_tables(spark, folder), _topic_stream(spark, folder), as_of)
 
 
+def changed_days_refresh(spark: SparkSession, folder: str, arrived_until: str = "2026-05-26 00:00:00") -> DataFrame:
+    """Store the daily reports as of ``arrived_until``, then take in all later transactions and rewrite the days they change."""
+    wh = _warehouse(spark, "changed-days")
+    lg = Ledger(read_tables(spark, folder))
+    W.users_load(wh, lg.feeds.user_directory)
+    W.append_cancellations(wh, lg.cancellations, W.new_load_id("files"))
+    W.append_rates(wh, lg.rates, W.new_load_id("files"))
+    early = F.col("_loaded_at") <= F.lit(arrived_until).cast("timestamp")
+    for rows in (lg.raw_transactions.filter(early), lg.raw_transactions.filter(~early)):
+        W.append_transactions(wh, rows, W.new_load_id("files"))
+        W.validate_new_loads(wh)
+        log = RD.refresh_days(wh)
+    return log
+
+
 # --- live reports from the topic stream ----------------------------------------------------
 
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
