@@ -3,7 +3,7 @@
 A message is parsed once with ``from_json`` into a struct whose declared
 fields are all VARIANT, so each field keeps its JSON kind (integer, decimal,
 text, ...).  Kinds are then checked with ``schema_of_variant`` and values read
-with ``variant_get`` after the kind is known, all without per-row Python.
+with ``try_variant_get`` after the kind is known, all without per-row Python.
 """
 
 from __future__ import annotations
@@ -55,8 +55,11 @@ def field_type(parsed: Column, name: str) -> Column:
 
 
 def get(parsed: Column, name: str, spark_type: str) -> Column:
-    """A field of a known kind cast to a Spark type; null when absent."""
-    return F.variant_get(parsed[name], "$", spark_type)
+    """A field of a known kind cast to a Spark type; null when absent.
+
+    A reader's filter can be applied before the one on the kind, so other kinds give null, not an error.
+    """
+    return F.try_variant_get(parsed[name], "$", spark_type)
 
 
 def as_text(parsed: Column, name: str, value: Column) -> Column:

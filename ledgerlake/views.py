@@ -15,6 +15,7 @@ from ledgerlake import session as _session
 from ledgerlake.plans import catalog as CT
 from ledgerlake.plans import clean as C
 from ledgerlake.plans import delivery as DL
+from ledgerlake.plans import effects as EF
 from ledgerlake.plans import estimates as E
 from ledgerlake.plans import history as H
 from ledgerlake.plans import learned as L
@@ -332,6 +333,18 @@ def promo_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return H.promo_limit_breaches(lg.clean, lg.promo_codes)
 
 
+# --- refunds and promo codes -----------------------------------------------------------------
+
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return EF.refund_reconciliation(lg.cancellations, lg.clean)
+
+
+def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
+    lg = ledger(spark, folder)
+    return EF.promo_effect(lg.clean, lg.promo_codes, lg.rates)
+
+
 # --- jobs that write the warehouse -----------------------------------------------------------
 # Each run writes a new warehouse under the session's shared folder and
 # returns the table it wrote, read back.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import views as V
 from ledgerlake.functions.ids import uint32_id
 from ledgerlake.functions.times import epoch_seconds, parse_cancel_time
 from ledgerlake.plans import raw as R
@@ -52,3 +53,9 @@ def test_line_ends_are_not_part_of_ids_or_times(spark, text):
 def test_times_out_of_range_read_as_the_epoch(spark):
     df = spark.createDataFrame([(2**63 - 1,), (None,), (60,)], "s long")
     assert [r[0] for r in df.select(F.unix_seconds(epoch_seconds(F.col("s")))).collect()] == [0, 0, 60]
+
+
+def test_a_filter_on_an_id_passes_over_other_kinds(spark, odd):
+    rows = V.stream_cancellations(spark, odd)
+    ids = [r[0] for r in rows.select("original_transaction_id").collect()]
+    assert rows.filter("original_transaction_id != 0").count() == sum(1 for i in ids if i)
