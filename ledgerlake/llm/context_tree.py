@@ -56,9 +56,9 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     as false.  Every input row gets its row, whether its id is null or repeated.
     Without training texts every byte is equally likely.
     """
-    rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
+    rows = docs.select(column(docs, doc_id).cast("long").cast("string").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = written(rows.mapInPandas(_deal, "block long, id long, text string, held_out boolean"), "blocks")
+    blocks = written(rows.mapInPandas(_deal, "block long, id string, text string, held_out boolean"), "blocks")
     asked = written(blocks.mapInPandas(_count, "block long, gram boolean, item long, n long"), "asked")
     counts = written(asked.groupBy("gram", "item").agg(F.sum("n").alias("n")), "counts")
     words, grams = counts.filter("NOT gram").select("item", "n"), counts.filter("gram").select("item", "n")
@@ -69,9 +69,9 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     answers = asked.select("block", "gram", "item").join(values, ["gram", "item"])
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _scorer(total["n"] + total["distinct"] + 1),
-        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+        "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
     return scored.select(
-        F.col("id").alias(doc_id), "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
+        F.col("id").cast("long").alias(doc_id), "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
         "base_score", "score", "bits_per_byte")
 
 

@@ -338,7 +338,8 @@ def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     """
     with open(model, "rb") as file:
         proto = file.read()
-    rows = docs.select(column(docs, doc_id).cast("long").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
+    # Ids travel as text: beside a null, pandas would round large numbers.
+    rows = docs.select(column(docs, doc_id).cast("long").cast("string").alias("id"), F.coalesce(column(docs, text), F.lit("")).alias("text"),
                        *[column(docs, c) for c in keep])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -346,16 +347,16 @@ def sample_encodings(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
         for batch in batches:
             size = batch["text"].str.len().cumsum() // CHUNK_CHARS
             for _, chunk in batch.groupby(size):
-                ids, texts = chunk["id"].astype(object).where(chunk["id"].notna(), None), chunk["text"].tolist()
+                ids, texts = chunk["id"].tolist(), chunk["text"].tolist()
                 seeds = [xxhash.xxh3_64_intdigest(f"{key}") >> 2 for key in ids]
                 found = sample_texts(texts, seeds, pieces, k)
                 kept = chunk[list(keep)].itertuples(index=False, name=None) if keep else [()] * len(chunk)
                 rows = [(key, n, *sample, *more) for key, samples, more in zip(ids, found, kept) for n, sample in enumerate(samples)]
                 yield pd.DataFrame(rows, columns=["id", "sample", "ids", "log_prob", "perturbed", "inclusion", *keep])
 
-    schema = T.StructType.fromDDL("id long, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
+    schema = T.StructType.fromDDL("id string, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
     found = rows.mapInPandas(encode, T.StructType(schema.fields + [rows.schema[c] for c in keep]))
-    return found.withColumnRenamed("id", doc_id)
+    return found.select(F.col("id").cast("long").alias(doc_id), *found.columns[1:])
 
 
 def decode_encodings(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:

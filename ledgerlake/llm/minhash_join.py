@@ -59,8 +59,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document to the links.
     """
     source = docs.select(column(docs, doc_id).cast("long").alias("id"), column(docs, text).alias("text"))
-    sketches = written(source.mapInPandas(
-        _sketcher(shingle_words), "id long, n_shingles long, set_1 long, set_2 long, chunks array<long>, fine array<long>"), "sketches")
+    # Ids travel as text: beside a null, pandas would round large numbers.
+    sketches = source.select(F.col("id").cast("string"), "text").mapInPandas(
+        _sketcher(shingle_words), "id string, n_shingles long, set_1 long, set_2 long, chunks array<long>, fine array<long>")
+    sketches = written(sketches.withColumn("id", F.col("id").cast("long")), "sketches")
     filled = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
     nodes = filled.groupBy("n_shingles", "set_1", "set_2").agg(F.min("id").alias("node"), F.first("chunks").alias("chunks"), F.first("fine").alias("fine"))
     nodes = written(nodes, "nodes")

@@ -30,7 +30,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
+_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9a-f]{64,}|[0-9A-F]{64,})(?![0-9A-Fa-f])")
 
@@ -54,8 +54,11 @@ def scan(text: str) -> list[tuple[int, int, int]]:
 
 
 def _decoded(text: str) -> bytes:
-    """Base64 of either alphabet, blanks and padding aside; empty if it is none."""
-    plain = re.sub(r"[\s=]", "", text).translate({ord("-"): "+", ord("_"): "/"})
+    """Base64 of either alphabet, blanks and padding aside; empty if it is none.
+
+    Line ends may be escaped, as in keys kept in JSON files.
+    """
+    plain = re.sub(r"[\s=]|\\[nr]", "", text).translate({ord("-"): "+", ord("_"): "/"})
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except binascii.Error:
@@ -127,7 +130,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in scan(text or "")] for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "found": found})
 
-    rows = docs.select(column(docs, doc_id).alias("id"), column(docs, text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInPandas(search, f"id {kind}, found array<struct<kind:string,start:int,end:int>>")
-    return found.select(F.col("id").alias(doc_id), "found")
+    # Ids travel as text: beside a null, pandas would round large numbers.
+    rows = docs.select(column(docs, doc_id).cast("string").alias("id"), column(docs, text).alias("text"))
+    found = rows.mapInPandas(search, "id string, found array<struct<kind:string,start:int,end:int>>")
+    return found.select(F.col("id").cast(docs.schema[doc_id].dataType).alias(doc_id), "found")

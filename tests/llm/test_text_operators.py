@@ -208,6 +208,33 @@ def test_only_structured_candidates_are_keys():
     assert kinds("PassWord = 'abcdef' token: abc") == ["assign"]
 
 
+def test_large_ids_survive_beside_a_null(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3]
+    docs = spark.createDataFrame([(i, f"text {i} of three") for i in ids], "doc_id long, text string").coalesce(1)
+    found = {
+        "secrets": secret_scan.find_secrets(docs), "copies": minhash_join.near_duplicates(docs),
+        "scores": context_tree.score_texts(docs, F.col("doc_id") == ids[1]),
+        "encodings": lattice_sampling.sample_encodings(docs, queries.tokenizer(), k=1),
+    }
+    for name, rows in found.items():
+        assert {r["doc_id"] for r in rows.select("doc_id").collect()} == set(ids), name
+    # A row's samples don't depend on the rows beside it.
+    alone = lattice_sampling.sample_encodings(docs.filter(F.col("doc_id") == ids[1]), queries.tokenizer(), k=1).first()
+    assert alone in found["encodings"].collect()
+
+
+def test_keys_with_escaped_line_ends_are_found():
+    # Made up: the structure of a key without meaning, as JSON files keep it.
+    der = lambda tag, body: bytes([tag, 0x82]) + len(body).to_bytes(2, "big") + body
+    text = base64.b64encode(der(0x30, b"\x02\x01\x00" + der(0x30, b"\x06\x01\x2a") + der(0x04, bytes(range(90))))).decode()
+    lines = "\n".join(text[i : i + 30] for i in range(0, len(text), 30))
+    for written in (lines, lines.replace("\n", "\\n"), lines.replace("\n", "\\r\\n")):
+        document = f"-----BEGIN PRIVATE KEY-----{written}-----END PRIVATE KEY-----"
+        start = document.index("-----", 5) + 5
+        assert (start, secret_scan.KINDS.index("key"), start + len(written)) in secret_scan.scan(document)
+        assert secret_scan.scan(document.replace(text[:4], "AAAA")) == []
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     scored = queries.quality_scores(spark, sf001).filter("held_out").join(labels, "doc_id")
