@@ -1,16 +1,18 @@
 """Interleaving of sources in proportion to target weights, with DataFrame functions only.
 
-Each source is cut into blocks.  In a cycle of ``cycle`` blocks a source owes as
-many as its weight says, its quota.  Block i of a source with quota q is released
-at slot i * cycle / q and due at (i + 1) * cycle / q; every slot goes to the
-released block that is due first.  On one sequence this order meets all
-deadlines, so at every slot each source is less than one block away from its
-exact share (Baruah et al., "Proportionate progress", 1996).
-
-A source that runs out leaves the mix and the others keep their ratios: cycles
-become shorter, and each kind of cycle has an order of its own.  There are at
-most two more kinds than twice the number of sources, so the orders form a small
-table, whatever the number of rows.  All rows are kept, each once.
+Each source is cut into blocks, and every slot of the mix takes one block.  In an
+ideal mix all sources flow at once, each at its share; one that runs out leaves, and
+the others keep their ratios.  A block is released when that flow reaches its start
+and due when the flow reaches its end.  Every slot goes to the released block that is
+due first.  This order meets all deadlines, so at every slot each source is less than
+one block away from its exact share (Baruah et al., "Proportionate progress", 1996).
+
+The slots are filled in cycles side by side.  What waits at the start of a cycle
+depends on the slots before it, but not on all of them: blocks that were released one
+longest span from release to deadline ago are all done by then, in whatever order.
+So each cycle first goes through the one before it, starting from the right number of
+waiting blocks, and from there on agrees with the one long sequence.  All rows are
+kept, each once.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from ledgerlake.llm.text import column, let, packed, unpacked
 # Rows of a source are numbered in this many parts side by side, so that a source
 # with a third of all rows isn't numbered in one task.
 PARTS = 4096
+# Times this close to a slot's edge count as on it.  Any value below half a slot keeps all deadlines feasible.
+EDGE = 1e-4
+CHUNK_SLOTS = 1000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7) -> DataFrame:
@@ -32,14 +37,14 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", source: str = "source",
-                block_rows: int = 16, cycle: int = 1000) -> DataFrame:
+                block_rows: int = 16, least_share: float = 1e-5) -> DataFrame:
     """``docs`` with ``slot`` (place of the row's block in the mix) and ``item`` (place in the block) added.
 
     ``weights`` holds ``source, weight``, one row per source and at most a few
-    hundred sources; it is small by nature.  Weights count relative to their sum,
-    in steps of 1 / ``cycle``, and each source has one block a cycle at least.
-    Sources without a weight, or with one that isn't positive, get that least share.
-    Within a source, rows follow a hash of their id, ties in any order.  A null
+    hundred sources; it is small by nature.  Weights count relative to their sum.
+    Sources without a weight, or with one that isn't positive or is below
+    ``least_share`` of the sum, get that share; a cycle is as long as the smallest share
+    needs.  Within a source, rows follow a hash of their id, ties in any order.  A null
     source counts as the source with an empty name.  Sort by ``slot, item`` to read
     the mix in order.  Columns named ``slot`` or ``item`` are replaced.
     """
@@ -50,76 +55,98 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", sou
                          F.pmod(F.xxhash64(column(docs, doc_id)), F.lit(PARTS)).alias("part"))
     counts = counts.groupBy("source", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("source", "part").orderBy("spread")) - 1)
-    ranked = numbered.join(starts, ["source", "part"]).withColumn("nth", F.col("start") + F.col("nth"))
-
-    order = _cycle_orders(_quotas(counts, weights, block_rows, cycle))
-    quota = order.select("source", "quota").distinct()
-    block = F.floor(F.col("nth") / block_rows)
-    placed = (
-        ranked.join(F.broadcast(quota), "source")
-        .select("row", "source", F.col("nth") % block_rows, F.floor(block / F.col("quota")), block % F.col("quota"))
-        .toDF("row", "source", "item", "turn", "place")
-        .join(F.broadcast(order.drop("quota")), ["source", "place"])
-        .filter("turn >= first_turn AND turn < next_turn")
-    )
-    slot = F.col("first_slot") + (F.col("turn") - F.col("first_turn")) * F.col("length") + F.col("at")
-    return unpacked(placed.withColumn("slot", slot), "row", slot=F.col("slot").cast("long"), item=F.col("item").cast("int"))
-
-
-def _quotas(counts: DataFrame, weights: DataFrame, block_rows: int, cycle: int) -> DataFrame:
-    """One row: ``sources``, an array of source, quota and number of blocks."""
-    blocks = counts.groupBy("source").agg(F.ceil(F.sum("n") / block_rows).alias("blocks"))
-    given = weights.select(F.coalesce("source", F.lit("")).alias("source"), "weight")
-    given = given.groupBy("source").agg(F.max(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight"))
-    share = blocks.join(given, "source", "left").select("source", "blocks", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    share = share.withColumn("total", F.sum("weight").over(Window.partitionBy()))  # one row per source
-    quota = F.greatest(F.lit(1), F.coalesce(F.round(F.try_divide("weight", "total") * cycle), F.lit(0))).cast("long")
-    each = share.select(F.struct("source", quota.alias("quota"), "blocks").alias("s"))
-    return each.agg(F.array_sort(F.collect_list("s")).alias("sources"))
+    starts = counts.select("source", "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+
+    block = lambda nth: F.floor(nth / block_rows)
+    pieces = starts.select("source", "part", "start", F.explode(
+        F.sequence(block(F.col("start")), block(F.col("start") + F.col("n") - 1))).alias("block"))
+    blocks = pieces.filter(F.col("block") * block_rows >= F.col("start")).select("source", "block")
+    order = _slots(_spans(blocks, _shares(counts, weights, block_rows, least_share)))
+    places = pieces.join(order, ["source", "block"]).groupBy("source", "part", "start").agg(
+        F.sort_array(F.collect_list("slot")).alias("slots"))  # later blocks of a source have later slots
 
+    nth = F.col("start") + F.row_number().over(Window.partitionBy("source", "part").orderBy("spread")) - 1
+    numbered = rows.join(places, ["source", "part"]).withColumn("nth", nth)
+    slot = F.get("slots", (block(F.col("nth")) - block(F.col("start"))).cast("int"))
+    return unpacked(numbered, "row", slot=slot, item=(F.col("nth") % block_rows).cast("int"))
 
-def _cycle_orders(sources: DataFrame) -> DataFrame:
-    """The slot of each block in each kind of cycle.
 
-    ``turn`` counts cycles.  A kind holds for the turns from ``first_turn`` up to
-    ``next_turn``; its cycles have ``length`` slots, the first of them
-    ``first_slot``.  ``at`` is the slot within the cycle of a source's block ``place``.
+def _shares(counts: DataFrame, weights: DataFrame, block_rows: int, least_share: float) -> DataFrame:
+    """Per source its ``share`` and number of ``blocks``; beside them the same of all sources, as ``mix``.
+
+    ``total`` is the number of all blocks, and ``length`` that of the slots in a cycle.
     """
-    full = lambda s: F.floor(s["blocks"] / s["quota"])
-    ends = F.transform("sources", lambda s: F.array(full(s), full(s) + 1))
-    kinds = sources.withColumn("turns", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), F.flatten(ends)))))
-    kinds = kinds.select("sources", "turns", F.posexplode("turns").alias("i", "first_turn"))
-    held = lambda s: F.greatest(F.lit(0), F.least(s["quota"], s["blocks"] - F.col("first_turn") * s["quota"])).cast("long")
-    kinds = kinds.select(
-        "sources", "first_turn", F.get("turns", F.col("i") + 1).alias("next_turn"),
-        F.transform("sources", held).alias("owed"),
-        F.aggregate("sources", F.lit(0).cast("long"),
-                    lambda n, s: n + F.least(s["blocks"], F.col("first_turn") * s["quota"])).alias("first_slot"),
-    )
-    kinds = kinds.withColumn("length", F.aggregate("owed", F.lit(0).cast("long"), lambda n, q: n + q))
-    kinds = kinds.filter("length > 0 AND next_turn IS NOT NULL").repartition("first_turn")
-    slots = kinds.select("*", F.posexplode(_earliest_deadline_first(F.col("owed"), F.col("length"))).alias("at", "who"))
-    place = F.row_number().over(Window.partitionBy("first_turn", "who").orderBy("at")) - 1
-    return slots.select(
-        F.get("sources", F.col("who"))["source"].alias("source"), F.get("sources", F.col("who"))["quota"].alias("quota"),
-        place.cast("long").alias("place"), "first_turn", "next_turn", "first_slot", "length", "at",
-    )
-
-
-def _earliest_deadline_first(owed: Column, length: Column) -> Column:
-    """For each slot of a cycle, the index of the source whose block takes it."""
-    def pick(given: Column, slot: Column) -> Column:
-        due = F.transform(given, lambda n, s: F.when(
-            (n < F.get(owed, s)) & (F.floor(n * length / F.get(owed, s)) <= slot),
-            F.struct(F.ceil((n + 1) * length / F.get(owed, s)).alias("due"), s.alias("s"))))
-        return F.array_min(due)["s"]
-
-    def step(state: Column, slot: Column) -> Column:
-        return let(pick(state["given"], slot), lambda who: F.struct(
-            F.transform(state["given"], lambda n, s: F.when(s == who, n + 1).otherwise(n)).alias("given"),
-            F.concat(state["order"], F.array(who)).alias("order")))
-
-    start = F.struct(F.transform(owed, lambda q: F.lit(0).cast("long")).alias("given"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), length - 1), start, step, lambda state: state["order"])
+    blocks = counts.groupBy("source").agg(F.ceil(F.sum("n") / block_rows).alias("blocks"))
+    given = weights.select(F.coalesce("source", F.lit("")).alias("source"), "weight")
+    given = given.groupBy("source").agg(F.max(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight"))
+    every = Window.partitionBy()  # one row per source
+    share = F.greatest(F.coalesce(F.try_divide("weight", F.sum("weight").over(every)), F.lit(0.0)), F.lit(least_share))
+    shares = blocks.join(given, "source", "left").select("source", "blocks", share.alias("share"))
+    shares = shares.withColumn("share", F.col("share") / F.sum("share").over(every))
+    longest = 1 / F.min("share").over(every) + 3  # slots from a release to its deadline, with both rounded
+    return shares.select(
+        "source", "share", "blocks", F.sum("blocks").over(every).alias("total"),
+        (F.ceil(longest / CHUNK_SLOTS) * CHUNK_SLOTS).alias("length"),
+        F.collect_list(F.struct("share", "blocks")).over(every).alias("mix"))
+
+
+def _spans(blocks: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each block with the slot of its ``release`` and the one before which it is ``due``."""
+    def reached(block: Column) -> Column:
+        """The slots that all sources together have filled when the flow reaches the start of ``block``."""
+        return let(block / F.col("share"), lambda time: F.aggregate(
+            "mix", F.lit(0.0), lambda filled, s: filled + F.least(s["share"] * time, s["blocks"].cast("double"))))
+
+    return blocks.join(F.broadcast(shares), "source").select(
+        "source", "block", "blocks", "total", "length", F.floor(reached(F.col("block")) + EDGE).alias("release"),
+        F.ceil(reached(F.col("block") + 1) - EDGE).alias("due"))
+
+
+def _slots(spans: DataFrame) -> DataFrame:
+    """``source, block, slot`` by earliest deadline first."""
+    spans = spans.withColumn("cycle", F.floor(F.col("release") / F.col("length")))
+    # A cycle holds the next block of every source that isn't through, so it tells how many were released before it.
+    later = spans.groupBy("cycle", "source", "total", "length").agg((F.first("blocks") - F.min("block")).alias("n"))
+    waiting = later.groupBy("cycle", "total", "length").agg(F.sum("n").alias("n")).select(
+        (F.col("cycle") + 1).alias("cycle"), (F.col("total") - F.col("n") - F.col("cycle") * F.col("length")).alias("waiting"))
+
+    both = spans.withColumn("cycle", F.explode(F.array("cycle", F.col("cycle") + 1))).filter("cycle * length < total")
+    chunks = both.groupBy("cycle", "total", "length", F.floor(F.col("release") / CHUNK_SLOTS).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("release", "due", "source", "block"))).alias("spans"))
+    cycles = chunks.groupBy("cycle", "total", "length").agg(F.sort_array(F.collect_list(F.struct("chunk", "spans"))).alias("chunks"))
+    cycles = cycles.join(waiting, "cycle", "left").withColumn("first", F.greatest(F.col("cycle") - 1, F.lit(0)) * F.col("length"))
+    end = F.least((F.col("cycle") + 1) * F.col("length"), "total")
+    filled = cycles.select("cycle", "length", "first", F.posexplode(_earliest_deadline_first(end)).alias("at", "b"))
+    return filled.select("b.source", "b.block", (F.col("first") + F.col("at")).alias("slot")).filter(
+        F.col("slot") >= F.col("cycle") * F.col("length"))
+
+
+def _earliest_deadline_first(end: Column) -> Column:
+    """The blocks that take the slots from ``first`` up to ``end``, in order."""
+    block = "struct<due:bigint,source:string,block:bigint>"
+    none = F.array().cast(f"array<{block}>")
+
+    def serve(queue: Column, slots: Column) -> tuple[Column, Column]:
+        slots = slots.cast("int")
+        return F.slice(queue, F.lit(1), slots), F.slice(queue, slots + 1, F.size(queue))
+
+    def release(state: Column, span: Column) -> Column:
+        """Fill the slots up to the release of ``span``, then let it wait with the others."""
+        def move(queue: Column) -> Column:
+            served, left = serve(queue, span["release"] - state["clock"])
+            new = F.struct(span["due"].alias("due"), span["source"].alias("source"), span["block"].alias("block"))
+            return F.struct(span["release"].alias("clock"), F.concat(left, F.array(new)).alias("queue"),
+                            F.concat(state["order"], served).alias("order"))
+        return let(F.sort_array(state["queue"]), move)
+
+    def chunk(state: Column, part: Column) -> Column:
+        start = F.struct(state["clock"].alias("clock"), state["queue"].alias("queue"), none.alias("order"))
+        return let(F.aggregate(part["spans"], start, release), lambda s: F.struct(
+            s["clock"].alias("clock"), s["queue"].alias("queue"), F.concat(state["orders"], F.array(s["order"])).alias("orders")))
+
+    # Blocks that wait at the start are due before all others, and gone before the cycle's own slots begin.
+    earlier = F.struct(F.lit(-1).alias("due"), F.lit("").alias("source"), F.lit(-1).alias("block")).cast(block)
+    start = F.struct(F.col("first").alias("clock"), F.array_repeat(earlier, F.coalesce("waiting", F.lit(0)).cast("int")).alias("queue"),
+                     F.array().cast(f"array<array<{block}>>").alias("orders"))
+    return F.aggregate("chunks", start, chunk, lambda s: F.concat(
+        F.flatten(s["orders"]), serve(F.sort_array(s["queue"]), end - s["clock"])[0]))

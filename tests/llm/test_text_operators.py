@@ -6,11 +6,13 @@ import base64
 import json
 import os
 import random
+from functools import reduce
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -151,7 +153,7 @@ def test_no_context_is_lost_in_a_large_model(spark):
 def test_mix_stays_within_one_block(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b").otherwise("c").alias("source"))
     weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 2.0)], "source string, weight double")
-    mixed = source_mix.mix_sources(docs, weights, block_rows=1, cycle=10).orderBy("slot").collect()
+    mixed = source_mix.mix_sources(docs, weights, block_rows=1).orderBy("slot").collect()
     assert [r["slot"] for r in mixed] == list(range(6000))
     given = dict.fromkeys("abc", 0)
     for slot, row in enumerate(mixed[:3900], 1):  # all sources last that long
@@ -159,6 +161,23 @@ def test_mix_stays_within_one_block(spark):
         assert all(abs(given[s] - slot * w / 10) < 1 for s, w in zip("abc", (5, 3, 2)))
 
 
+@pytest.mark.parametrize("weights, last", [((0.50049, 0.49951), 0.4), ((0.7, 0.2999, 0.0001), 0.01), ((1 / 3, 1 / 7, 11 / 21, 1e-3), 0.2)])
+def test_long_mixes_stay_within_one_block(spark, weights, last):
+    n = 120_000
+    sizes = [int(n * max(w, last)) for w in weights]
+    docs = reduce(DataFrame.union, [spark.range(size).select(F.col("id").alias("doc_id"), F.lit(str(i)).alias("source")) for i, size in enumerate(sizes)])
+    given = spark.createDataFrame([(str(i), w) for i, w in enumerate(weights)], "source string, weight double")
+    mixed = source_mix.mix_sources(docs, given, block_rows=1).select("source", "slot").toPandas().sort_values("slot")
+    assert mixed["slot"].tolist() == list(range(sum(sizes)))
+    # In the ideal mix a source that runs out leaves, and the others keep their ratios.
+    slots = np.arange(1, sum(sizes) + 1)
+    times = sorted({size / w for size, w in zip(sizes, weights)})
+    reached = np.array([[min(w * t, size) for t in [0, *times]] for size, w in zip(sizes, weights)])
+    for i in range(len(sizes)):
+        ideal = np.interp(slots, reached.sum(axis=0), reached[i])
+        assert np.abs(np.cumsum(mixed["source"].to_numpy() == str(i)) - ideal).max() < 1
+
+
 def test_encoded_corpus_keeps_the_order_of_the_mix(spark, tmp_path):
     # Made up: later files are larger, so that readers take them first.
     docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat(sha2(string(id), 256), int(id) * 5)").alias("text"))
