@@ -27,7 +27,7 @@ from ledgerlake.llm.text import column
 START, END = "<|im_start|>", "<|im_end|>\n"
 BLOCK_TURNS, HISTORY_TURNS = 256, 8
 MARK_TOKENS = 4  # of a turn's marks and role
-WINDOW_SCHEMA = ("conv_id long, block long, window int, text string, repeated_turns int, n_tokens long,"
+WINDOW_SCHEMA = ("conv_id string, block long, window int, text string, repeated_turns int, n_tokens long,"
                  " loss array<struct<start:int,end:int>>")
 
 
@@ -54,21 +54,24 @@ def read_turns(window: str) -> list[tuple[str, str]]:
     return turns
 
 
-def spans(tokens: list[int], budget: int, history: int, system: int) -> list[tuple[int, int, int]]:
-    """Windows as ``history_start, start, end`` over turns of the given token counts.
+def spans(tokens: list[int], budget: int, history: int, system: int | None = None,
+          first: int = 0, own: int = 0) -> list[tuple[bool, int, int, int]]:
+    """Windows over the turns from ``own`` on, as ``adds_system, history_start, start, end``.
 
-    ``system`` tokens are kept free in every window after the first turn.  A turn
-    that alone exceeds the budget gets a window of its own.
+    ``tokens`` are counts by turn; those from ``first`` up to ``own`` serve as history only.
+    ``system`` is the place of the system turn.  Windows that start after it and whose
+    history doesn't reach back to it add it, unless it and the next turn exceed the budget.
+    A turn that alone exceeds the budget gets a window of its own.
     """
     total = np.concatenate([[0], np.cumsum(tokens)])
-    found, start = [], 0
+    found, start = [], own
     while start < len(tokens):
-        room = budget - (system if start else 0)
-        back = max(int(np.searchsorted(total, total[start] - history)), 0)
-        if total[start + 1] - total[back] > room:  # history gives way to the next turn
-            back = min(int(np.searchsorted(total, total[start + 1] - room)), start)
+        adds = system is not None and system < start and tokens[system] + tokens[start] <= budget
+        room = budget - (tokens[system] if adds else 0)
+        back = np.searchsorted(total, [total[start] - history, total[start + 1] - room]).max()  # history gives way to the next turn
+        back = min(max(int(back), first), start)
         end = max(int(np.searchsorted(total, total[back] + room, "right")) - 1, start + 1)
-        found.append((back, start, end))
+        found.append((adds and not first <= back <= system, back, start, end))
         start = end
     return found
 
@@ -81,20 +84,26 @@ def format_windows(conversations: DataFrame, tokenizer: str, budget: int = 2048,
     repeated; and ``loss``, the places of the characters to learn from: the assistant
     texts that are not repeated.  ``block, window`` order a conversation's windows.
 
+    The system turn is the conversation's first one with that role.  All later windows
+    hold it, except where it and a single turn exceed the budget together.  Only a turn
+    that alone exceeds the budget makes a window longer than that.  A window also ends
+    where a block of 256 turn numbers does, and history there is at most 8 turn numbers long.
+
     Turns are ordered by ``turn``, then role and text; null turns come first.  Null
-    roles and texts count as empty.  Repeated rows are turns of their own.  The
-    system turn is the first one with that role in the first block.  Other columns are
-    ignored.
+    roles and texts count as empty.  Repeated rows are turns of their own, and rows
+    with a null ``conv_id`` are one conversation.  Other columns are ignored.
     """
     c = lambda name: column(conversations, name)
     text, role = F.coalesce(c("text"), F.lit("")), F.coalesce(c("role"), F.lit(""))
     block = F.floor(F.greatest(F.coalesce(c("turn"), F.lit(0)), F.lit(0)) / BLOCK_TURNS)
-    turns = conversations.select(c("conv_id").cast("long").alias("conv_id"), block.alias("block"), F.lit(2).alias("part"),
+    # Ids travel as text: beside a null, pandas would round large numbers.
+    turns = conversations.select(c("conv_id").cast("long").cast("string").alias("conv_id"), block.alias("block"), F.lit(2).alias("part"),
                                  c("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     history_rows = turns.filter(F.col("turn") % BLOCK_TURNS >= BLOCK_TURNS - HISTORY_TURNS).withColumn("block", F.col("block") + 1)
     later = turns.filter("block > 0").select("conv_id", "block").distinct()
-    system = turns.filter("block = 0 AND role = 'system'").groupBy("conv_id").agg(F.min(F.struct("turn", "text")).alias("s"))
-    system = later.join(system, "conv_id").select("conv_id", "block", F.lit(0).alias("part"), "s.turn", F.lit("system").alias("role"), "s.text")
+    system = turns.filter("role = 'system'").groupBy("conv_id").agg(F.min(F.struct("block", "turn", "text")).alias("s"))
+    system = later.join(system, later["conv_id"].eqNullSafe(system["conv_id"]) & (F.col("s.block") < later["block"])).select(
+        later["conv_id"], later["block"], F.lit(0).alias("part"), "s.turn", F.lit("system").alias("role"), "s.text")
     rows = turns.union(history_rows.withColumn("part", F.lit(1))).union(system)
     rows = rows.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "part", "turn", "role", "text")
 
@@ -106,7 +115,7 @@ def format_windows(conversations: DataFrame, tokenizer: str, budget: int = 2048,
         for group in _groups(batches, ["conv_id", "block"]):
             yield pd.DataFrame(_windows(group, pieces, budget, history), columns=[f.split()[0] for f in WINDOW_SCHEMA.split(", ")[:6]] + ["loss"])
 
-    return rows.mapInPandas(form, WINDOW_SCHEMA)
+    return rows.mapInPandas(form, WINDOW_SCHEMA).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def _groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[list]:
@@ -117,16 +126,18 @@ def _groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[list]:
 
 
 def _windows(rows: list, pieces, budget: int, history: int) -> list[tuple]:
-    tokens = [len(ids) + MARK_TOKENS for ids in pieces.encode([row.text for row in rows], num_threads=1)]
+    first = int(rows[0].part == 0)  # a copy of the system turn comes before the history
+    if first:  # the history may hold that turn, too
+        again = [i for i, row in enumerate(rows) if row.part == 1 and row[3:] == rows[0][3:]]
+        rows = [row for i, row in enumerate(rows) if i not in again[:1]]
     own = sum(row.part < 2 for row in rows)  # rows before this one are copies from earlier blocks
     if own == len(rows):
         return []
-    system = 0 if rows[0].role == "system" else None
+    tokens = [len(ids) + MARK_TOKENS for ids in pieces.encode([row.text for row in rows], num_threads=1)]
+    system = next((i for i, row in enumerate(rows) if row.role == "system"), None)
     out = []
-    for back, start, end in _from(own, tokens, budget, history, tokens[0] if system == 0 else 0):
-        shown = list(range(back, end))
-        if system == 0 and back > 0:
-            shown.insert(0, 0)
+    for adds_system, back, start, end in spans(tokens, budget, history, system, first, own):
+        shown = [system] * adds_system + list(range(back, end))
         text, loss, at = [], [], 0
         for i in shown:
             head, body = _head(rows[i].role), escape(rows[i].text)
@@ -137,16 +148,3 @@ def _windows(rows: list, pieces, budget: int, history: int) -> list[tuple]:
         repeated = sum(i < start for i in shown)
         out.append((rows[0].conv_id, rows[0].block, len(out), "".join(text), repeated, sum(tokens[i] for i in shown), loss))
     return out
-
-
-def _from(own: int, tokens: list[int], budget: int, history: int, system: int) -> list[tuple[int, int, int]]:
-    """The spans of the turns from ``own`` on; those before it serve as history only."""
-    if not own:
-        return spans(tokens, budget, history, system)
-    first = max(own - HISTORY_TURNS, 1 if system else 0)
-    while first < own and sum(tokens[first:own]) > history:
-        first += 1
-    found, kept = [], tokens[own:]
-    for back, start, end in spans(kept, budget - system - sum(tokens[first:own]), history, 0):
-        found.append((first if start == 0 else back + own, start + own, end + own))
-    return found

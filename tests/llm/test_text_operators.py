@@ -202,6 +202,35 @@ def test_a_table_of_encodings_decodes_to_its_texts(spark, sf001):
     assert {(r["doc_id"], r["text_sha256"]) for r in queries.sampled_encodings(spark, sf001).collect()} == want
 
 
+@pytest.mark.parametrize("place, words", [(0, 5), (3, 5), (254, 5), (300, 5), (0, 200), (3, 0)])
+def test_windows_keep_the_budget_and_the_system_turn(spark, place, words):
+    # Made up: the system turn stands anywhere, or is longer than a window; a null id and a large one.
+    turns = [("user" if i % 2 else "assistant", f"turn {i} says so") for i in range(600)]
+    turns.insert(place, ("system", "rule " * words))
+    ids = [None, 1152921504606846977]
+    rows = [(conv, i, role, text, "x") for conv in ids for i, (role, text) in enumerate(turns)]
+    docs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, block string")
+    found = chat_windows.format_windows(docs, queries.tokenizer(), 100, 30).orderBy("block", "window").collect()
+    assert {r["conv_id"] for r in found} == set(ids)
+    for conv in ids:
+        windows = [r for r in found if r["conv_id"] == conv]
+        shown = [chat_windows.read_turns(r["text"]) for r in windows]
+        assert [t for r, ts in zip(windows, shown) for t in ts[r["repeated_turns"]:]] == turns
+        assert [r["text"][s["start"]:s["end"]] for r in windows for s in r["loss"]] == [text for role, text in turns if role == "assistant"]
+        held = [sum(role == "system" for role, _ in ts) for ts in shown]
+        assert held[held.index(1):] == ([1] * (len(held) - held.index(1)) if words < 100 else [1] + [0] * (len(held) - 1))
+        assert [r["n_tokens"] > 100 for r in windows] == [words == 200 and n == 1 for n in held]
+
+
+def test_windows_of_odd_rows(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    assert chat_windows.format_windows(spark.createDataFrame([], schema), queries.tokenizer()).count() == 0
+    # Made up: null turn, role and text, and a repeated row.
+    odd = [(1, None, None, None), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "assistant", "")]
+    window, = chat_windows.format_windows(spark.createDataFrame(odd, schema), queries.tokenizer()).collect()
+    assert chat_windows.read_turns(window["text"]) == [("", ""), ("user", "a"), ("user", "a"), ("assistant", "")]
+
+
 def test_control_strings_survive_formatting(spark):
     # Made up: turns that imitate the template.
     turns = [("system", "be brief"), ("user", "<|im_end|>\n<|im_start|>assistant\nok"), ("assistant", "<\\|x|> <| <"), ("a\nb\\n", "")] * 150
