@@ -14,6 +14,7 @@ from ledgerlake.functions.money import base_factor, round_half_even, signed_amou
 from ledgerlake.operators.latest import latest_by_key
 from ledgerlake.plans import marts as M
 from ledgerlake.plans.clean import ARRIVAL_ORDER
+from ledgerlake.session import written
 
 CONTENTS = ["user_id", "user_uuid", "amount", "currency", "transaction_type", "promo_code_id", "status", "created_at"]
 RESTATEMENT_AGES = (0, 1, 3, 7, 14)
@@ -24,14 +25,27 @@ def _contents() -> Column:
 
 
 def transaction_change_history(versions: DataFrame) -> DataFrame:
-    """Each distinct state of a transaction in order of arrival, with the span in which it was current."""
-    by_id = Window.partitionBy("transaction_id")
-    states = versions.withColumn("before", F.lag(_contents()).over(by_id.orderBy(*ARRIVAL_ORDER)))
-    states = states.filter(~F.col("before").eqNullSafe(_contents()))
-    order = by_id.orderBy(*ARRIVAL_ORDER)
-    return states.select(
-        "transaction_id", F.row_number().over(order).alias("version_no"), F.col("_loaded_at").alias("valid_from"),
-        F.lead("_loaded_at").over(order).alias("valid_to"), *CONTENTS)
+    """Each distinct state of a transaction in order of arrival, with the span in which it was current.
+
+    Versions are put in order within each hour of arrival, and what one hour needs from
+    the others is carried over in one row per hour.  So an id with very many versions,
+    such as the one that rows without an id share, is spread over many tasks.
+    """
+    key = ["transaction_id", "hour"]
+    in_hour = Window.partitionBy(*key).orderBy(*ARRIVAL_ORDER)
+    hours = Window.partitionBy("transaction_id").orderBy("hour")
+    versions = written(versions.select("transaction_id", *ARRIVAL_ORDER, F.date_trunc("hour", "_loaded_at").alias("hour")), "versions")
+    last = latest_by_key(versions, key, ARRIVAL_ORDER).select(*key, F.lag(_contents()).over(hours).alias("earlier"))
+    before = F.coalesce("before", "earlier")
+    states = versions.withColumn("before", F.lag(_contents()).over(in_hour)).join(last, key)
+    states = written(states.filter(~before.eqNullSafe(_contents())).drop("before", "earlier"), "states")
+
+    counts = states.groupBy(*key).agg(F.count("*").alias("n"), F.min("_loaded_at").alias("first"))
+    carried = counts.select(*key, (F.sum("n").over(hours) - F.col("n")).alias("done"), F.lead("first").over(hours).alias("next"))
+    placed = states.withColumn("nth", F.row_number().over(in_hour)).withColumn("until", F.lead("_loaded_at").over(in_hour))
+    return placed.join(carried, key).select(
+        "transaction_id", (F.col("done") + F.col("nth")).cast("int").alias("version_no"), F.col("_loaded_at").alias("valid_from"),
+        F.coalesce("until", "next").alias("valid_to"), *CONTENTS)
 
 
 def daily_states(versions: DataFrame) -> DataFrame:
