@@ -178,6 +178,19 @@ def test_long_mixes_stay_within_one_block(spark, weights, last):
         assert np.abs(np.cumsum(mixed["source"].to_numpy() == str(i)) - ideal).max() < 1
 
 
+def test_mix_of_odd_rows(spark, odd_docs):
+    assert source_mix.mix_sources(odd_docs.limit(0), source_mix.tempered_weights(odd_docs)).count() == 0
+    # Made up: a source with a null name, one without a weight, one with a bad one; columns named like the result's.
+    weights = spark.createDataFrame([("a", -1.0), (None, 2.0), ("unused", 1.0)], "source string, weight double")
+    docs = odd_docs.withColumnsRenamed({"row": "slot", "n_lines": "part"})
+    mixed = source_mix.mix_sources(docs, weights, block_rows=2)
+    assert mixed.columns == ["doc_id", "text", "source", "slot", "part", "item"]
+    rows = mixed.collect()
+    assert sorted(map(str, (r[:3] for r in rows))) == sorted(str(row[:3]) for row in ODD)
+    assert {(r["slot"], r["source"]) for r in rows} == {(0, None)} | {(r["slot"], r["source"]) for r in rows if r["slot"] > 0}
+    assert len({(r["slot"], r["item"]) for r in rows}) == len(ODD)
+
+
 def test_encoded_corpus_keeps_the_order_of_the_mix(spark, tmp_path):
     # Made up: later files are larger, so that readers take them first.
     docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat(sha2(string(id), 256), int(id) * 5)").alias("text"))
