@@ -149,15 +149,16 @@ def daily_volume_forecast(revenue: DataFrame, horizon_days: int = 7,
     observed days with a Huber loss and applied to the ``horizon_days`` days
     after the last one.
     Days before ``history_from`` (such as rows stamped with the epoch for a
-    missing time) are left out of the fit.
+    missing time) are left out of the fit.  The history is stored first, so that
+    the reports behind it are computed once however often a fit reads it.
     """
     spark = revenue.sparkSession
     hist = revenue
     if history_from is not None:
         hist = hist.filter(F.col("date") >= F.lit(history_from).cast("date"))
-    hist = hist.select(
+    hist = written(hist.select(
         "date", F.col("tx_count").cast("double").alias("tx_count"),
-        F.col("revenue_tgrk").cast("double").alias("revenue_tgrk"))
+        F.col("revenue_tgrk").cast("double").alias("revenue_tgrk")), "revenue-days")
     origin = F.lit("1970-01-01").cast("date")
     last = hist.agg(F.max("date")).scalar()
     future = spark.range(1, horizon_days + 1).select(F.date_add(last, F.col("id").cast("int")).alias("date"))

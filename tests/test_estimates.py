@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerlake import views as V
+from ledgerlake.plans import learned as L
 
 from compare import duck
 from ledgerlake.plans.ledger_sql import with_ledger
@@ -145,3 +146,21 @@ def test_learned_jobs_score_every_row(spark, sf001):
     assert segments.select("segment").distinct().count() <= 5
     forecast = V.daily_volume_forecast(spark, sf001).collect()
     assert len(forecast) == 7 and all(r["forecast_tx_count"] >= 0 for r in forecast)
+
+
+def _counted(spark, df, column):
+    """``df``, and an accumulator of how often its rows are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(passed, df.schema[column].dataType)(column)), seen
+
+
+def test_forecast_computes_its_history_once(spark):
+    days = spark.range(40).selectExpr("date_add(DATE'2026-04-01', int(id)) AS date", "100 + id % 7 AS tx_count", "10.0D * id AS revenue_tgrk")
+    history, seen = _counted(spark, days, "tx_count")
+    assert len(L.daily_volume_forecast(history).collect()) == 7
+    assert seen.value == 40
