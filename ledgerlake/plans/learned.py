@@ -127,6 +127,7 @@ def user_segments(clean: DataFrame, k: int = 5) -> DataFrame:
     """
     profiles = user_profiles(clean).withColumn("log_rows", F.log1p("rows")).withColumn(
         "log_active_days", F.log1p("active_days"))
+    profiles = written(profiles, "profiles")  # fitting and scoring read them several times
     stages = [
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

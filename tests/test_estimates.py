@@ -164,3 +164,15 @@ def test_forecast_computes_its_history_once(spark):
     history, seen = _counted(spark, days, "tx_count")
     assert len(L.daily_volume_forecast(history).collect()) == 7
     assert seen.value == 40
+
+
+def _traffic(spark):
+    return spark.range(600).selectExpr(
+        "id % 60 AS user_id", "timestamp_seconds(1777248000 + id * 3600) AS created_at", "IF(id % 5 = 0, 'failed', 'completed') AS status",
+        "IF(id % 7 = 0, 'refund', 'purchase') AS transaction_type", "IF(id % 3 = 0, 'TGRK', 'RUB') AS currency", "int(id % 90 + 1) AS amount")
+
+
+def test_segments_compute_profiles_once(spark):
+    traffic, seen = _counted(spark, _traffic(spark), "amount")
+    assert L.user_segments(traffic).count() == 60
+    assert seen.value == 600
