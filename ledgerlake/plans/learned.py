@@ -104,6 +104,7 @@ def test_user_detector(raw: DataFrame, users: DataFrame) -> DataFrame:
         "log_active_days", F.log1p("active_days"))
     labelled = profiles.join(users.select("user_id", F.col("is_test_user").cast("double").alias("label")),
                              "user_id", "full").fillna(0, ["rows", "active_days", *PROFILE_FEATURES])
+    labelled = written(labelled, "labelled-profiles")  # fitting and scoring read it several times
     assemble = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
     model = Pipeline(stages=[assemble, lr]).fit(labelled.filter("label IS NOT NULL AND rows > 0"))

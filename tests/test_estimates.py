@@ -176,3 +176,10 @@ def test_segments_compute_profiles_once(spark):
     traffic, seen = _counted(spark, _traffic(spark), "amount")
     assert L.user_segments(traffic).count() == 60
     assert seen.value == 600
+
+
+def test_detector_computes_profiles_once(spark):
+    traffic, seen = _counted(spark, _traffic(spark), "amount")
+    users = spark.range(50).selectExpr("id AS user_id", "int(id % 4 = 0) AS is_test_user")
+    assert L.test_user_detector(traffic, users).count() == 60
+    assert seen.value == 600
