@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import random
+import tracemalloc
 from functools import reduce
 
 import duckdb
@@ -209,6 +210,19 @@ def test_samples_decode_to_the_text():
         assert [value for _, _, value, _ in samples] == sorted((value for _, _, value, _ in samples), reverse=True)
 
 
+def test_lattices_held_at_once_stay_small():
+    """Words are made up for the test; no two are alike, so that each has its own lattice."""
+    chance = random.Random(5)
+    words = ["".join(chance.choices("aeinorst", k=9)) for _ in range(lattice_sampling.CHUNK_CHARS // 10)]
+    with open(queries.tokenizer(), "rb") as file:
+        pieces = lattice_sampling.Pieces(file.read())
+    tracemalloc.start()
+    lattice_sampling.sample_texts([" ".join(words)], [1], pieces, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 250e6
+
+
 def test_a_table_of_encodings_decodes_to_its_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     want = {(r[0], r[1]) for r in docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()}
