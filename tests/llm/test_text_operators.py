@@ -315,3 +315,14 @@ def test_quality_on_held_out_documents(spark, sf001):
     scored = queries.quality_scores(spark, sf001).filter("held_out").join(labels, "doc_id")
     right = scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.95
+
+
+def test_fitting_holds_few_copies_of_the_examples(spark, monkeypatch):
+    """Texts are made up for the test; every one is both a good and an unlabelled example."""
+    monkeypatch.setattr(quality_model, "STEPS", 1)
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    tracemalloc.start()
+    quality_model.fit_quality(docs, docs.select("doc_id"), 0.5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3.2 * 8 * quality_model.N_FEATURES * 8000
