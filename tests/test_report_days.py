@@ -131,3 +131,16 @@ def test_days_compare_with_whole_reports(spark, request, which):
             a, b = (sorted(d.get(day, [])) for d in days)
             want.add((name, day, len(a), len(b), int(a != b)))
     assert got == want
+
+
+def test_loads_read_the_stored_messages(spark, sf0001, monkeypatch):
+    """The topic is parsed once, not again for each table that is loaded from it."""
+    read, tables = {}, {"append_cancellations": W.append_cancellations, "append_rates": W.append_rates, "append_transactions": W.append_transactions}
+    for name, append in tables.items():
+        monkeypatch.setattr(W, name, lambda wh, rows, load_id, name=name, append=append: (
+            read.setdefault(name, []).extend(rows.inputFiles()), append(wh, rows, load_id)))
+    monkeypatch.setattr(RD, "refresh_days", lambda wh: None)
+    V.changed_days_refresh(spark, sf0001)
+    for name in tables:
+        assert any("/messages-" in path for path in read[name]), name
+        assert not any("topic_messages" in path for path in read[name]), name
