@@ -103,6 +103,41 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(component))
 
 
+def test_near_misses_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made up: versions of one text, half of them with too many words changed for a link; a few share their changes."""
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+
+    def changed(words: list[str], n: int) -> list[str]:
+        places = set(rnd.sample(range(0, 200, 4), n))
+        return [f"x{rnd.random()}" if i in places else word for i, word in enumerate(words)]
+
+    shared = changed(base, 7)
+    texts = [base, *(changed(base, 2) for _ in range(150)), *(changed(base, 6) for _ in range(150)), *(changed(shared, 1) for _ in range(4))]
+    sets = [set(zip(*(t[k:] for k in range(3)))) for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and component[i] != component[j]:
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    compared = []
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        table = kept(df, name)
+        if name == "wanted":
+            compared.append(table.count())
+        return table
+
+    kept = minhash_join.written
+    monkeypatch.setattr(minhash_join, "written", written)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = minhash_join.near_duplicates(docs, shingle_words=3, min_percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(component))
+    assert component[-4:] == [301] * 4
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_near_vectors_match_all_pairs(spark):
     rnd = np.random.default_rng(5)
     base = rnd.standard_normal((40, 32))
